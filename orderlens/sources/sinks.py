@@ -81,8 +81,8 @@ def run_path(folder: str, run_id: str, name: str) -> str:
     return os.path.join(folder, RUNS, run_id, name)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("errorifexists").format("parquet")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    w = df.write.mode(mode).format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
@@ -95,7 +95,11 @@ def publish(
     partition_by: dict[str, list[str]] | None = None,
     run_id: str | None = None,
 ) -> str:
-    """Write every frame as a table of one new run, then commit the run."""
+    """Write every frame as a table of one new run, then commit the run.
+
+    Runs are never overwritten: a retried attempt writes a fresh run id, and
+    a half-written attempt stays uncommitted and invisible to readers.
+    """
     run_id = run_id or new_run_id()
     for name, df in frames.items():
         write_table(df, run_path(folder, run_id, name), (partition_by or {}).get(name))
@@ -103,6 +107,16 @@ def publish(
     return run_id
 
 
+def batch_run_id(batch_id: int) -> str:
+    """Run id of a streaming batch: sorts by batch, unique per attempt."""
+    return f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def batch_committed(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    prefix = f"{batch_id:012d}-"
+    return any(r.startswith(prefix) for r in committed_runs(spark, folder))
+
+
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` of the newest committed run in ``folder``."""
     run_id = latest_run(spark, folder)
