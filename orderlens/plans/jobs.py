@@ -346,3 +346,51 @@ LEFT JOIN v ON v.order_id = o.order_id
 LEFT JOIN r ON r.order_id = o.order_id
 GROUP BY lower(trim(o.order_status))
 """
+
+
+# ---------------------------------------------------------------- models
+
+def _model_path(spark: SparkSession, job: str) -> str:
+    from orderlens.sources.sinks import new_run_id
+
+    return f"{job_folder(spark, job)}/models/{new_run_id()}"
+
+
+def repeat_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on people first seen before 2022-11, save the model, score the 2022-11..2023-01 holdout."""
+    from orderlens.operators import models
+
+    t = _t(spark, source_dir)
+    feats = models.first_order_features(t.orders, t.customers, t.payments, t.reviews)
+    train, holdout = models.repeat_propensity_split(feats)
+    model = models.fit_repeat_propensity(train)
+    model.save(_model_path(spark, "repeat_propensity_model"))
+    return models.score_repeat_propensity(model, holdout)
+
+
+def review_text_satisfaction_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train a text classifier on reviews before 2023-05, save it, score later reviews."""
+    from orderlens.operators import models
+
+    rows = models.review_text_rows(read_table(spark, source_dir, "market_reviews"))
+    train, holdout = models.review_text_split(rows)
+    model = models.review_text_pipeline().fit(train)
+    model.write().save(_model_path(spark, "review_text_satisfaction_model"))
+    return models.score_review_text(model, holdout)
+
+
+def rfm_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    from orderlens.operators import models
+
+    t = _t(spark, source_dir)
+    return models.rfm_kmeans_segments(t.orders, t.customers, t.payments)
+
+
+def monthly_order_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast the three months after the last complete month found in the data."""
+    from orderlens.operators import models
+
+    t = _t(spark, source_dir)
+    last = cohorts.monthly_order_volume(t.orders).select("last_complete_month").first()
+    cutoff = last[0] if last and last[0] else DEFAULT_CUTOFF
+    return models.monthly_order_forecast(t.orders, t.customers, cutoff)
