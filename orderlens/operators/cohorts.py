@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import date_lit, month_start, months_from, normalize_state, pct
@@ -23,42 +23,46 @@ from orderlens.operators.people import PERSON, TS, customer_orders
 DEFAULT_CUTOFF = "2023-08-01"
 
 
+def person_month_sets(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per person with timed orders: the set of months they ordered in.
+
+    ``collect_set`` aggregates partially in every task, and a set holds at
+    most one entry per month of history, so a person with a large share of
+    all orders still sends only a few months per task through the shuffle.
+    """
+    co = customer_orders(orders, customers, TS).where(F.col(TS).isNotNull())
+    return co.groupBy(PERSON).agg(F.collect_set(month_start(TS)).alias("months"))
+
+
 def person_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct (person, order_month) over timed orders with a customer row."""
-    co = customer_orders(orders, customers, TS).where(F.col(TS).isNotNull())
-    return co.select(PERSON, month_start(TS).alias("order_month")).distinct()
+    sets = person_month_sets(orders, customers)
+    return sets.select(PERSON, F.explode("months").alias("order_month"))
 
 
 def cohort_sizes(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """People acquired per month (month of their earliest timed purchase)."""
-    pm = person_months(orders, customers)
-    return (
-        pm.groupBy(PERSON)
-        .agg(F.min("order_month").alias("cohort_month"))
-        .groupBy("cohort_month")
-        .agg(F.count("*").alias("cohort_customers"))
-    )
+    sets = person_month_sets(orders, customers)
+    return sets.groupBy(F.array_min("months").alias("cohort_month")).agg(F.count("*").alias("cohort_customers"))
 
 
-def _cells_from_person_months(pm: DataFrame) -> DataFrame:
-    """Sparse retention cells from distinct (person, order_month) rows.
+def cells_from_month_sets(sets: DataFrame) -> DataFrame:
+    """Sparse retention cells (cohort, month_number, sizes, active) from per-person month sets."""
+    tagged = sets.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("order_month"))
+    tagged = tagged.select("cohort_month", months_from("cohort_month", "order_month").alias("month_number"))
+    cells = tagged.groupBy("cohort_month", "month_number").agg(F.count("*").alias("active_customers"))
+    # Every cohort has its month-0 cell, whose count is the cohort size.
+    size = F.max(F.when(F.col("month_number") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_customers", size)
 
-    The cohort month is attached by an aggregate-and-join on the person
-    rather than a window, so no task has to hold all of one person's rows;
-    each person has at most one row per month.
-    """
-    cohorts = pm.groupBy(PERSON).agg(F.min("order_month").alias("cohort_month"))
-    tagged = pm.join(cohorts, PERSON).select(
-        "cohort_month", months_from("cohort_month", "order_month").alias("month_number")
-    )
-    active = tagged.groupBy("cohort_month", "month_number").agg(F.count("*").alias("active_customers"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_customers"))
-    # One row per month of history: small by construction.
-    return active.join(F.broadcast(sizes), "cohort_month")
 
+def _cells_from_person_months(pm: DataFrame) -> DataFrame:
+    """Sparse retention cells from distinct (person, order_month) rows."""
+    sets = pm.groupBy(PERSON).agg(F.collect_set("order_month").alias("months"))
+    return cells_from_month_sets(sets)
 
-def retention_cells(pm: DataFrame, last_complete_month: str | _dt.date = DEFAULT_CUTOFF) -> DataFrame:
-    cells = _cells_from_person_months(pm)
+
+def _flag_cells(cells: DataFrame, last_complete_month) -> DataFrame:
     observed = months_from("cohort_month", date_lit(last_complete_month))
     return cells.select(
         "cohort_month",
@@ -71,11 +75,22 @@ def retention_cells(pm: DataFrame, last_complete_month: str | _dt.date = DEFAULT
     )
 
 
+def retention_cells(pm: DataFrame, last_complete_month: str | _dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """Flagged retention cells from distinct (person, order_month) rows."""
+    return _flag_cells(_cells_from_person_months(pm), last_complete_month)
+
+
 def cohort_retention(
     orders: DataFrame, customers: DataFrame, last_complete_month: str | _dt.date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Share of each cohort active N months later, flagged by observation."""
-    return retention_cells(person_months(orders, customers), last_complete_month)
+    """Share of each cohort active N months later, flagged by observation.
+
+    One shuffle by person builds each person's month set; the cells are
+    then an aggregate over (cohort, month) pairs, a table of at most
+    months x months rows, so the window that spreads the month-0 count over
+    a cohort's cells runs on a tiny input.
+    """
+    return _flag_cells(cells_from_month_sets(person_month_sets(orders, customers)), last_complete_month)
 
 
 def order_activity(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -114,19 +129,21 @@ def retention_matrix(
 ) -> DataFrame:
     """Cohort-by-month grid of observed retention of eligible cohorts.
 
-    The month columns are fixed (m0..max_month), so the schema never
-    depends on the data and the pivot needs no extra job to find values.
+    Every retention row carries its cohort's size and observed months, so
+    eligibility is a row filter and the retention cells are read once. The
+    month columns are fixed (m0..max_month), so the schema never depends on
+    the data and the pivot needs no extra job to find its values.
     """
-    eligible = eligible_cohorts(retention, min_size, min_months).select("cohort_month")
-    cells = retention.join(F.broadcast(eligible), "cohort_month", "left_semi").where(
-        F.col("is_cell_observed") & (F.col("month_number") <= max_month)
-    )
+    eligible = (F.col("cohort_customers") >= min_size) & (F.col("observed_months") >= min_months)
+    cells = retention.where(eligible & (F.col("month_number") <= max_month))
     months = list(range(max_month + 1))
-    grid = cells.groupBy("cohort_month").pivot("month_number", months).agg(F.first("retention_pct"))
-    full = eligible.join(grid, "cohort_month", "left")
-    return full.select(
+    shown = F.when(F.col("is_cell_observed"), F.col("retention_pct"))
+    grid = cells.groupBy("cohort_month").agg(
+        *[F.max(F.when(F.col("month_number") == m, shown)).alias(f"m{m}") for m in months]
+    )
+    return grid.select(
         F.date_format("cohort_month", "yyyy-MM").alias("cohort_month"),
-        *[F.col(str(m)).cast("double").alias(f"m{m}") for m in months],
+        *[F.col(f"m{m}").cast("double") for m in months],
     ).orderBy("cohort_month")
 
 
@@ -134,12 +151,18 @@ def retention_range(
     retention: DataFrame, month_number: int = 1, min_size: int = 100, min_months: int = 6
 ) -> DataFrame:
     """Lowest and highest retention at one offset over eligible cohorts (missing cell = 0)."""
-    eligible = eligible_cohorts(retention, min_size, min_months).where(F.col("observed_months") >= month_number)
-    at = retention.where(F.col("month_number") == month_number).select("cohort_month", "retention_pct")
-    vals = eligible.join(at, "cohort_month", "left").select(
-        F.coalesce("retention_pct", F.lit(0.0)).alias("r")
+    eligible = (
+        (F.col("cohort_customers") >= min_size)
+        & (F.col("observed_months") >= min_months)
+        & (F.col("observed_months") >= month_number)
+    )
+    per_cohort = (
+        retention.where(eligible)
+        .groupBy("cohort_month")
+        .agg(F.max(F.when(F.col("month_number") == month_number, F.col("retention_pct"))).alias("r"))
+        .select(F.coalesce("r", F.lit(0.0)).alias("r"))
     )
-    return vals.agg(
+    return per_cohort.agg(
         F.lit(month_number).cast("int").alias("month_number"),
         F.count("*").alias("cohorts"),
         F.min("r").alias("min_retention_pct"),
@@ -148,23 +171,30 @@ def retention_range(
 
 
 def average_retention_curve(retention: DataFrame, max_month: int = 11) -> DataFrame:
-    """Retention pooled over cohorts observed at least that many months."""
+    """Retention pooled over cohorts observed at least that many months.
+
+    Each cohort's month-0 row contributes its size to every month it was
+    observed for; each observed cell contributes its active count. Both come
+    from one read of the retention cells.
+    """
     spark = retention.sparkSession
     months = spark.range(0, max_month + 1).select(F.col("id").cast("int").alias("month_number"))
-    sizes = retention.where(F.col("month_number") == 0).select("cohort_month", "cohort_customers", "observed_months")
-    active = retention.select(
-        F.col("cohort_month").alias("_c"), F.col("month_number").alias("_m"), "active_customers"
+    sizes = retention.where(F.col("month_number") == 0).select(
+        F.explode(F.sequence(F.lit(0), F.least(F.col("observed_months"), F.lit(max_month)))).alias("month_number"),
+        F.lit(1).alias("cohorts"),
+        F.col("cohort_customers").alias("customers"),
+        F.lit(0).cast("long").alias("active_customers"),
     )
-    grid = (
-        months.crossJoin(F.broadcast(sizes))
-        .where(F.col("observed_months") >= F.col("month_number"))
-        .join(active, (F.col("cohort_month") == F.col("_c")) & (F.col("month_number") == F.col("_m")), "left")
-        .select("cohort_month", "month_number", "cohort_customers", "active_customers")
+    active = retention.where(
+        (F.col("month_number") <= F.col("observed_months")) & (F.col("month_number") <= max_month)
+    ).select(
+        "month_number",
+        F.lit(0).alias("cohorts"),
+        F.lit(0).cast("long").alias("customers"),
+        "active_customers",
     )
-    pooled = grid.groupBy("month_number").agg(
-        F.count("*").alias("cohorts"),
-        F.sum("cohort_customers").alias("customers"),
-        F.sum(F.coalesce("active_customers", F.lit(0))).alias("active_customers"),
+    pooled = sizes.unionByName(active).groupBy("month_number").agg(
+        F.sum("cohorts").alias("cohorts"), F.sum("customers").alias("customers"), F.sum("active_customers").alias("active_customers")
     )
     out = months.join(pooled, "month_number", "left").select(
         "month_number",

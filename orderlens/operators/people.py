@@ -22,11 +22,14 @@ def customer_dim(customers: DataFrame, *columns: str) -> DataFrame:
     """One customer row per ``customer_id`` with the requested columns.
 
     Customer rows that share a ``customer_id`` are copies of each other, so
-    keeping one per key equals dropping identical rows. The result is hash
-    partitioned on ``customer_id``, which the join to orders then reuses.
+    the distinct projected rows are one per key. Rows are hash partitioned
+    on ``customer_id`` first: the distinct then needs no shuffle of its own
+    (that partitioning clusters all its keys), it runs as a hash aggregate
+    rather than a sort, and a sort-merge join to orders on ``customer_id``
+    reuses the same partitioning.
     """
     cols = columns or (PERSON, "customer_state")
-    return customers.select("customer_id", *cols).dropDuplicates(["customer_id"])
+    return customers.select("customer_id", *cols).repartition("customer_id").distinct()
 
 
 def customer_orders(orders: DataFrame, customers: DataFrame, *order_columns: str) -> DataFrame:
