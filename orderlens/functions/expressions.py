@@ -27,25 +27,42 @@ def round_ratio(num: str | Column, den: str | Column, places: int = 2) -> Column
     rounding is exact integer arithmetic, floor((2|n| * 10^p + |d|) / 2|d|),
     so 100 * 23 / 4000 gives 0.58 and no floating point error can move a
     result across a rounding boundary. A zero or NULL denominator gives NULL.
+
+    Operands given as strings are SQL expressions (a column name is one);
+    the whole formula is then parsed once on the JVM, which keeps building
+    a query cheap. Column operands are combined expression by expression.
     """
+    scale = 10**places
+    if isinstance(num, str) and isinstance(den, str):
+        n = f"CAST(({num}) AS DECIMAL(38,0))"
+        d = f"CAST(({den}) AS DECIMAL(38,0))"
+        return F.expr(
+            f"CASE WHEN {d} IS NULL OR {d} = 0 OR {n} IS NULL THEN CAST(NULL AS DOUBLE) "
+            f"ELSE CAST(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END "
+            f"* ((abs({n}) * {2 * scale} + abs({d})) div (2 * abs({d}))) AS DOUBLE) / {float(scale)} END"
+        )
     n = col(num).cast("decimal(38,0)")
     d = col(den).cast("decimal(38,0)")
-    scaled = (F.abs(n) * F.lit(2 * 10**places) + F.abs(d)).cast("decimal(38,0)")
+    scaled = (F.abs(n) * F.lit(2 * scale) + F.abs(d)).cast("decimal(38,0)")
     # `div` truncates toward zero; both operands are non-negative, so this
     # is the floor of the exact quotient.
     q = F.call_function("div", scaled, (F.abs(d) * F.lit(2)).cast("decimal(38,0)"))
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
-    value = signed.cast("double") / F.lit(float(10**places))
+    value = signed.cast("double") / F.lit(float(scale))
     return F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None).cast("double")).otherwise(value)
 
 
 def pct(a: str | Column, b: str | Column) -> Column:
     """100 * a / b rounded half away from zero to two places; NULL when b is 0."""
+    if isinstance(a, str) and isinstance(b, str):
+        return round_ratio(f"CAST(({a}) AS DECIMAL(38,0)) * 100", b, 2)
     return round_ratio(col(a).cast("decimal(38,0)") * 100, b, 2)
 
 
 def pct_decimal(a: str | Column, b: str | Column) -> Column:
     """pct() for money amounts with two decimal places (compared in cents)."""
+    if isinstance(a, str) and isinstance(b, str):
+        return round_ratio(f"CAST(({a}) AS DECIMAL(38,2)) * 10000", f"CAST(({b}) AS DECIMAL(38,2)) * 100", 2)
     return round_ratio(col(a).cast("decimal(38,2)") * 10000, col(b).cast("decimal(38,2)") * 100, 2)
 
 

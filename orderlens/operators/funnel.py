@@ -44,35 +44,30 @@ def stage_counts(orders: DataFrame, stages=STAGES) -> DataFrame:
 
 
 def funnel_from_counts(counts: DataFrame, stages=STAGES, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Turn stage count columns into one row per stage, with shares and drop-offs."""
+    """Turn stage count columns into one row per stage, with shares and drop-offs.
+
+    The count row is unpivoted with one ``stack`` generator, so the counts
+    are read once and the query stays a single projection.
+    """
     names = STAGE_COUNT_COLUMNS[: len(stages)]
-    labelled = counts.select(
-        *keys,
-        F.col(names[0]).alias("_first"),
-        *[F.col(n).alias(f"_s{i + 1}") for i, n in enumerate(names)],
-        *[F.col(names[i - 1]).alias(f"_p{i + 1}") for i in range(1, len(names))],
+    entries = []
+    for i, (label, _) in enumerate(stages):
+        prev = names[i - 1] if i > 0 else "NULL"
+        safe = label.replace("'", "\\'")
+        entries.append(f"{i + 1}, '{safe}', CAST({names[i]} AS BIGINT), CAST({prev} AS BIGINT)")
+    keys_sql = "".join(f"`{k}`, " for k in keys)
+    stacked = counts.selectExpr(
+        f"{keys_sql}CAST({names[0]} AS BIGINT) AS _first",
+        f"stack({len(stages)}, {', '.join(entries)}) AS (stage_order, stage, orders, prev)",
     )
-    rows = [
-        F.struct(
-            F.lit(i + 1).cast("int").alias("stage_order"),
-            F.lit(label).alias("stage"),
-            F.col(f"_s{i + 1}").cast("long").alias("orders"),
-            (F.col(f"_p{i + 1}") if i > 0 else F.lit(None)).cast("long").alias("prev"),
-        )
-        for i, (label, _) in enumerate(stages)
-    ]
-    exploded = labelled.select(*keys, "_first", F.explode(F.array(*rows)).alias("r")).select(
-        *keys, "_first", "r.*"
-    )
-    drop = (F.col("prev") - F.col("orders")).cast("long")
-    return exploded.select(
+    return stacked.select(
         *keys,
-        "stage_order",
+        F.col("stage_order").cast("int").alias("stage_order"),
         "stage",
         "orders",
         pct("orders", "_first").alias("pct_of_total"),
-        drop.alias("dropoff_count"),
-        pct(drop, "prev").alias("dropoff_pct_of_prev_stage"),
+        F.expr("CAST(prev - orders AS BIGINT)").alias("dropoff_count"),
+        pct("prev - orders", "prev").alias("dropoff_pct_of_prev_stage"),
     )
 
 
@@ -177,7 +172,7 @@ def funnel_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_state",
         *STAGE_COUNT_COLUMNS,
         pct("delivered", "placed").alias("delivered_pct"),
-        pct(F.col("approved") - F.col("shipped"), "approved").alias("shipped_dropoff_pct"),
+        pct("approved - shipped", "approved").alias("shipped_dropoff_pct"),
     )
 
 
@@ -271,5 +266,5 @@ def milestone_sequence_audit(orders: DataFrame) -> DataFrame:
     return stacked.select(
         "r.anomaly",
         F.coalesce(F.col("r.orders"), F.lit(0)).cast("long").alias("orders"),
-        pct(F.coalesce(F.col("r.orders"), F.lit(0)), "_orders").alias("pct_of_orders"),
+        pct("coalesce(r.orders, 0)", "_orders").alias("pct_of_orders"),
     )

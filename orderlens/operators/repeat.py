@@ -93,15 +93,13 @@ def censoring_bias(window_rates: DataFrame, min_months: int = 6) -> DataFrame:
         pick(~fair, "repeat_purchase_rate_pct").alias("censored_rate_pct"),
     )
     # (rf / nf) / (rc / nc) = rf * nc / (nf * rc), rounded on the exact fraction.
-    ratio = round_ratio(
-        F.col("rf").cast("decimal(38,0)") * F.col("nc"), F.col("nf").cast("decimal(38,0)") * F.col("rc"), 2
-    )
+    ratio = round_ratio("CAST(rf AS DECIMAL(38,0)) * nc", "CAST(nf AS DECIMAL(38,0)) * rc", 2)
     return agg.select(
         pct("r", "n").alias("naive_rate_pct"),
         "fair_rate_pct",
         "censored_rate_pct",
         F.when((F.col("rc") > 0) & (F.col("nf") > 0), ratio).alias("fair_to_censored_ratio"),
-        pct(F.coalesce("nc", F.lit(0)), "n").alias("censored_share_pct"),
+        pct("coalesce(nc, 0)", "n").alias("censored_share_pct"),
     )
 
 

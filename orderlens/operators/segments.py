@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import round_ratio
+from orderlens.functions import pct, round_ratio
 from orderlens.operators.people import PERSON, customer_dim
 from orderlens.operators.repeat import repeat_rate
 from orderlens.operators.values import order_values, rounded_mean
@@ -61,9 +61,7 @@ def geo_segmentation(orders: DataFrame, customers: DataFrame, payments: DataFram
         F.col("order_count").cast("long"),
         "customers",
         F.col("repeat_customers").cast("long"),
-        round_ratio(F.col("repeat_customers").cast("decimal(38,0)") * 100, "customers", 2).alias(
-            "repeat_purchase_rate_pct"
-        ),
+        pct("repeat_customers", "customers").alias("repeat_purchase_rate_pct"),
         rounded_mean("_total", "_paid").alias("avg_order_value"),
     ).orderBy(F.desc("order_count"), F.asc("customer_state"))
 

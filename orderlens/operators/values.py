@@ -29,9 +29,9 @@ def cents(c) -> F.Column:
     return (F.col(c) if isinstance(c, str) else c).cast("decimal(38,2)") * 100
 
 
-def rounded_mean(total, count) -> F.Column:
+def rounded_mean(total: str, count: str) -> F.Column:
     """total / count for a decimal total, rounded half away from zero to cents."""
-    return round_ratio(cents(total), count, 0) / F.lit(100.0)
+    return round_ratio(f"CAST(({total}) AS DECIMAL(38,2)) * 100", count, 0) / F.lit(100.0)
 
 
 def exact_mean(total, count) -> F.Column:
@@ -41,10 +41,10 @@ def exact_mean(total, count) -> F.Column:
     return F.when(n > 0, t.cast("double") / n.cast("double"))
 
 
-def scaled_rounded(factor, total, count) -> F.Column:
+def scaled_rounded(factor: str, total: str, count: str) -> F.Column:
     """factor * total / count, rounded half away from zero to cents."""
-    f = (F.col(factor) if isinstance(factor, str) else factor).cast("decimal(38,0)")
-    return round_ratio(f * cents(total), count, 0) / F.lit(100.0)
+    num = f"CAST(({factor}) AS DECIMAL(38,0)) * (CAST(({total}) AS DECIMAL(38,2)) * 100)"
+    return round_ratio(num, count, 0) / F.lit(100.0)
 
 
 def average_order_value(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:

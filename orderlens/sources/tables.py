@@ -30,13 +30,20 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one extract ``<folder>/<name>.parquet`` bound to its declared schema.
+    """Read one extract ``<folder>/<name>.parquet`` with its declared schema.
 
-    The file schema is read as stored and then bound by column name, so
-    extra columns are dropped, column order does not matter, and Catalyst
-    still prunes the Parquet scan to the columns a query uses.
+    Parquet columns are matched to the declared schema by name, so extra
+    columns are ignored and column order does not matter; passing the
+    schema also skips footer-based schema inference (a Spark job per read).
+    Catalyst still prunes the scan to the columns a query uses.
     """
     schema = SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(folder, name))
+
+
+def read_table_checked(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like ``read_table``, but fails when the file lacks a declared column."""
+    schema = SCHEMAS[name]
     return _bind(spark.read.parquet(table_path(folder, name)), schema, name)
 
 
