@@ -179,7 +179,9 @@ def average_retention_curve(retention: DataFrame, max_month: int = 11) -> DataFr
     """
     spark = retention.sparkSession
     months = spark.range(0, max_month + 1).select(F.col("id").cast("int").alias("month_number"))
-    sizes = retention.where(F.col("month_number") == 0).select(
+    # A cohort first seen after the cutoff (negative observed months) is
+    # observed at no month and contributes nothing.
+    sizes = retention.where((F.col("month_number") == 0) & (F.col("observed_months") >= 0)).select(
         F.explode(F.sequence(F.lit(0), F.least(F.col("observed_months"), F.lit(max_month)))).alias("month_number"),
         F.lit(1).alias("cohorts"),
         F.col("cohort_customers").alias("customers"),
