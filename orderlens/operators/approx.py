@@ -1,7 +1,8 @@
 """Approximate and sampled estimates, and the review-gap significance test.
 
-Sketches keep memory per group bounded: HyperLogLog++ for distinct people
-(``approx_count_distinct``) and Greenwald-Khanna summaries for quantiles
+Sketches keep memory per group bounded: HyperLogLog sketches for distinct
+people (``hll_sketch_agg``, compact binary sketches that can also be stored
+and merged later) and Greenwald-Khanna summaries for quantiles
 (``percentile_approx``), both merged across tasks by partial aggregation.
 """
 
@@ -19,9 +20,9 @@ from orderlens.operators.repeat import two_proportion_test
 from orderlens.operators.reviews import review_group_labels
 from orderlens.operators.values import order_values
 
-# Relative standard deviation of the distinct-count sketch; a 5% bound is
-# then more than four standard deviations away.
-HLL_RSD = 0.01
+# log2 of the HyperLogLog sketch size: relative standard error about
+# 1.04 / sqrt(2**14) = 0.8%, so a 5% bound is about six errors away.
+HLL_LG_K = 14
 # Sketch estimates below this size are replaced by an exact distinct count
 # over the (few) rows of those months.
 EXACT_BELOW = 1000
@@ -39,7 +40,7 @@ def approx_monthly_active_customers(orders: DataFrame, customers: DataFrame) ->
     co = co.select(month_start(TS).alias("purchase_month"), "order_id", PERSON)
     est = co.groupBy("purchase_month").agg(
         F.count_distinct("order_id").alias("orders"),
-        F.approx_count_distinct(PERSON, HLL_RSD).alias("_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(PERSON, HLL_LG_K)).alias("_est"),
     )
     small = est.where(F.col("_est") < EXACT_BELOW).select("purchase_month")
     exact = (
@@ -82,7 +83,7 @@ def approx_order_value_quantiles_by_state(orders: DataFrame, customers: DataFram
 
 def approx_stage_duration_quantiles(orders: DataFrame) -> DataFrame:
     """Approximate median and p90 of hours between milestones per transition and month."""
-    samples = duration_samples(orders, extra=(month_start(TS).alias("purchase_month"),)).where(
+    samples = duration_samples(orders, extra={"purchase_month": month_start(TS)}).where(
         F.col("purchase_month").isNotNull()
     )
     q = F.percentile_approx("hours", [0.5, 0.9], QUANTILE_ACCURACY)

@@ -176,19 +176,24 @@ def funnel_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def duration_samples(orders: DataFrame, extra: tuple = ()) -> DataFrame:
-    """(transition, hours) for every distinct order row with both milestones set."""
+def duration_samples(orders: DataFrame, extra: dict | None = None) -> DataFrame:
+    """(transition, hours) for every distinct order row with both milestones set.
+
+    ``extra`` maps further output column names to expressions over the order
+    row. The distinct rows are computed once and each row is expanded into
+    its three transitions with one ``explode``, so every use of the samples
+    shares a single scan and a single de-duplicating shuffle.
+    """
+    extra = extra or {}
+    pairs = F.array(
+        *[F.struct(F.lit(name).alias("transition"), hours_between(a, b).alias("hours")) for name, a, b in TRANSITIONS]
+    )
     rows = orders.distinct()
-    parts = [
-        rows.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
-            *extra, F.lit(name).alias("transition"), hours_between(a, b).alias("hours")
-        )
-        for name, a, b in TRANSITIONS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (
+        rows.select(*[c.alias(n) for n, c in extra.items()], F.explode(pairs).alias("_t"))
+        .select(*extra, "_t.transition", "_t.hours")
+        .where(F.col("hours").isNotNull())
+    )
 
 
 def stage_durations(orders: DataFrame) -> DataFrame:
