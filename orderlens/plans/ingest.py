@@ -8,7 +8,7 @@ appends to them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import is_key, normalize_state, normalize_status
@@ -84,6 +84,20 @@ def merged_orders_keep_untimed(orders: DataFrame) -> DataFrame:
     return order_columns(merge_order_rows(with_status_rank(orders)))
 
 
+def with_version_count(rows: DataFrame, keys: list[str], name: str = "versions") -> DataFrame:
+    """Attach how many of ``rows`` share each key (NULL keys count as one key).
+
+    The count is a grouped aggregate, reduced in every task before its
+    shuffle, joined back on the key. A key that holds a large share of the
+    rows is then split across tasks by adaptive skew-join handling, instead of
+    being buffered whole by one task as a window over the key would be.
+    """
+    counted = rows.groupBy(*keys).agg(F.count("*").alias(name))
+    renamed = counted.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], name)
+    cond = [rows[k].eqNullSafe(renamed[f"_key_{i}"]) for i, k in enumerate(keys)]
+    return rows.join(renamed, cond, "left").drop(*[f"_key_{i}" for i in range(len(keys))])
+
+
 # ---------------------------------------------------------------- customers
 
 def normalize_customers(customers: DataFrame) -> DataFrame:
@@ -99,14 +113,14 @@ def normalize_customers(customers: DataFrame) -> DataFrame:
 
 def customer_rows(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean customers, quarantine): normalized, deduplicated, conflicts and bad keys rejected."""
-    rows = normalize_customers(customers).distinct()
-    versions = F.count("*").over(Window.partitionBy("customer_id"))
+    rows = with_version_count(normalize_customers(customers).distinct(), ["customer_id"], "_versions")
+    versions = F.col("_versions")
     reason = (
         F.when(~is_key("customer_id"), F.lit("bad_customer_id"))
         .when(~is_key("customer_unique_id"), F.lit("bad_customer_unique_id"))
         .when(versions > 1, F.lit("conflicting_rows"))
     )
-    tagged = rows.withColumn("reason", reason)
+    tagged = rows.withColumn("reason", reason).drop("_versions")
     clean = tagged.where(F.col("reason").isNull()).drop("reason")
     return clean.select([f.name for f in CUSTOMERS.fields]), tagged.where(F.col("reason").isNotNull())
 
@@ -122,9 +136,8 @@ def payment_rows(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("payment_sequential") < 1, F.lit("bad_sequential"))
     )
     tagged = rows.withColumn("reason", invalid)
-    valid = tagged.where(F.col("reason").isNull())
-    versions = F.count("*").over(Window.partitionBy("order_id", "payment_sequential"))
-    valid = valid.withColumn("reason", F.when(versions > 1, F.lit("conflicting_rows")))
+    valid = with_version_count(tagged.where(F.col("reason").isNull()), ["order_id", "payment_sequential"], "_versions")
+    valid = valid.withColumn("reason", F.when(F.col("_versions") > 1, F.lit("conflicting_rows"))).drop("_versions")
     clean = valid.where(F.col("reason").isNull()).select(
         "order_id",
         "payment_sequential",
