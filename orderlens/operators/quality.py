@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import normalize_state, pct
+from orderlens.functions import month_start, normalize_state, pct
 from orderlens.operators.people import PERSON, TS, customer_dim
+from orderlens.operators.quantiles import percentile_disc, with_running_counts
 
 # Join keys profiled by key_profile, as (table, column) in report order.
 KEYS = (
@@ -125,16 +126,77 @@ def region_code_audit(customers: DataFrame) -> DataFrame:
     )
 
 
-def late_delivery_rate_by_state(clean_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Share of delivered orders arriving after the promised day, per normalized region."""
+def _regional_orders(clean_orders: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:
+    """Merged orders with their normalized region; orders without one are dropped."""
     dim = customer_dim(customers, "customer_state").select(
         "customer_id", normalize_state("customer_state").alias("customer_state")
     )
-    joined = (
-        clean_orders.select("order_id", "customer_id", "order_delivered_customer_date", "order_estimated_delivery_date")
+    return (
+        clean_orders.select("order_id", "customer_id", *columns)
         .join(dim, "customer_id")
         .where(F.col("customer_state").isNotNull())
     )
+
+
+def delivery_promise_accuracy(clean_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """How delivery compared with the promised day, per normalized region and purchase month.
+
+    Over orders with both a delivery time and a promised date, ``delay_days``
+    is the delivery day minus the promised day (negative when early). Each
+    (region, month) row counts early, on-time and late orders, gives the late
+    share, and the mean, median, 90th percentile (``percentile_disc``) and
+    maximum delay, so a region whose tail grows in one month stands out even
+    when its mean barely moves.
+
+    Delays are whole days, so the orders are first reduced to a histogram of
+    (region, month, delay) counts, partially aggregated in every task before
+    its one shuffle. The histogram is bounded by the calendar span of the
+    data, not by the orders of a busy region, and every figure, the exact
+    percentiles included, is computed from it.
+    """
+    joined = _regional_orders(
+        clean_orders, customers, TS, "order_delivered_customer_date", "order_estimated_delivery_date"
+    ).where(F.col("order_delivered_customer_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull())
+    keys = ["customer_state", "purchase_month"]
+    hist = (
+        joined.select(
+            "customer_state",
+            month_start(TS).alias("purchase_month"),
+            F.datediff(
+                F.col("order_delivered_customer_date").cast("date"), F.col("order_estimated_delivery_date").cast("date")
+            ).alias("delay_days"),
+        )
+        .groupBy(*keys, "delay_days")
+        .agg(F.count("*").alias("_n"))
+    )
+    delay, n = F.col("delay_days"), F.col("_n")
+    out = with_running_counts(hist, keys, "delay_days", "_n").groupBy(*keys).agg(
+        F.sum(n).cast("long").alias("delivered_orders"),
+        F.sum(F.when(delay < 0, n).otherwise(0)).cast("long").alias("early_orders"),
+        F.sum(F.when(delay == 0, n).otherwise(0)).cast("long").alias("on_time_orders"),
+        F.sum(F.when(delay > 0, n).otherwise(0)).cast("long").alias("late_orders"),
+        (F.sum(delay.cast("long") * n) / F.sum(n)).cast("double").alias("mean_delay_days"),
+        percentile_disc("delay_days", "0.5").cast("double").alias("median_delay_days"),
+        percentile_disc("delay_days", "0.9").cast("double").alias("p90_delay_days"),
+        F.max(delay).alias("max_delay_days"),
+    )
+    return out.select(
+        *keys,
+        "delivered_orders",
+        "early_orders",
+        "on_time_orders",
+        "late_orders",
+        pct("late_orders", "delivered_orders").alias("late_pct"),
+        "mean_delay_days",
+        "median_delay_days",
+        "p90_delay_days",
+        "max_delay_days",
+    )
+
+
+def late_delivery_rate_by_state(clean_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Share of delivered orders arriving after the promised day, per normalized region."""
+    joined = _regional_orders(clean_orders, customers, "order_delivered_customer_date", "order_estimated_delivery_date")
     delay = F.datediff(F.col("order_delivered_customer_date").cast("date"), F.col("order_estimated_delivery_date").cast("date"))
     delivered = F.col("order_delivered_customer_date").isNotNull()
     agg = joined.groupBy("customer_state").agg(

@@ -70,3 +70,25 @@ def exact_quantiles(
     )
     out = picked.groupBy(*keys).pivot("_name", list(targets)).agg(F.first("_answer"))
     return out.select(*keys, *[F.col(n).cast("double").alias(n) for n in targets])
+
+
+
+def with_running_counts(hist: DataFrame, keys: list[str], value: str, count: str) -> DataFrame:
+    """A (keys, value, count) histogram with each group's running count ``_cum`` and total ``_total``.
+
+    For values with few distinct levels per group (whole days, scores) the
+    histogram is small: it is bounded by the number of levels, not by the rows
+    of a group, so a window over each group's levels stays cheap however
+    skewed the groups are. Aggregating the result by ``keys`` reuses the
+    window's partitioning.
+    """
+    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hist.withColumns(
+        {"_cum": F.sum(count).over(w), "_total": F.sum(count).over(Window.partitionBy(*keys))}
+    )
+
+
+def percentile_disc(value: str, q: str) -> F.Column:
+    """Aggregate over ``with_running_counts`` rows: the smallest value with at least q of the group at or below it."""
+    rank = F.greatest(F.ceil(F.col("_total") * F.lit(Decimal(q))), F.lit(1))
+    return F.min(F.when(F.col("_cum") >= rank, F.col(value)))

@@ -274,6 +274,11 @@ def late_delivery_rate_by_state(spark: SparkSession, source_dir: str) -> DataFra
     return quality.late_delivery_rate_by_state(_ingest.clean_orders(t.orders), t.customers)
 
 
+def delivery_promise_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _t(spark, source_dir)
+    return quality.delivery_promise_accuracy(_ingest.clean_orders(t.orders), t.customers)
+
+
 def review_score_by_delivery_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _t(spark, source_dir)
     return reviews.review_score_by_delivery_delay(_ingest.clean_orders(t.orders), t.reviews)
