@@ -46,13 +46,21 @@ def key_profile(tables: dict[str, DataFrame], keys=KEYS) -> DataFrame:
 
 
 def simultaneous_order_audit(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """People with two distinct orders at one instant, overall and on the first order."""
+    """People with two distinct orders at one instant, overall and on the first order.
+
+    Orders are reduced to distinct (person, instant, order) triples, so
+    identical rows of either table count once without deduplicating whole
+    rows. The triples are hash partitioned on (person, instant) once: the
+    distinct, the count per instant and the semi join back to tied instants
+    all run on that partitioning without another shuffle, and a busy person's
+    orders still spread over tasks by instant.
+    """
     co = (
-        orders.distinct()
-        .where(F.col(TS).isNotNull())
+        orders.where(F.col(TS).isNotNull())
         .select("order_id", "customer_id", TS)
-        .join(customer_dim(customers.distinct(), PERSON), "customer_id")
+        .join(customer_dim(customers, PERSON), "customer_id")
         .select(PERSON, TS, "order_id")
+        .repartition(PERSON, TS)
         .distinct()
     )
     instants = co.groupBy(PERSON, TS).agg(F.count("*").alias("n"))
