@@ -94,9 +94,13 @@ def cohort_retention(
 
 
 def order_activity(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every distinct timed (order, person, time) tagged with cohort month and offset."""
+    """Every distinct timed (order, person, time) tagged with cohort month and offset.
+
+    The distinct over the three projected columns makes identical rows count
+    once, so the orders are not de-duplicated on every column first.
+    """
     co = (
-        customer_orders(orders.distinct(), customers, "order_id", TS)
+        customer_orders(orders, customers, "order_id", TS)
         .where(F.col(TS).isNotNull())
         .select("order_id", PERSON, TS)
         .distinct()

@@ -97,9 +97,11 @@ def person_order_stats(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def timed_person_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct (person, order_id) with the order's earliest purchase time.
 
-    Identical rows count once and orders without a time are ignored.
+    Identical rows count once and orders without a time are ignored. The
+    grouping by (person, order_id) already collapses identical rows, so no
+    whole-row distinct (a shuffle of every column) runs first.
     """
-    co = customer_orders(orders.distinct(), customers).where(F.col(TS).isNotNull())
+    co = customer_orders(orders, customers).where(F.col(TS).isNotNull())
     return co.groupBy(PERSON, "order_id").agg(F.min(TS).alias(TS))
 
 

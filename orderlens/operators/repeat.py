@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import date_lit, month_start, months_from, pct, round_ratio
@@ -145,10 +145,11 @@ def time_to_second_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
     out = labels.join(counts, "gap_bucket", "left").select(
         "gap_bucket", "_o", F.coalesce("customers", F.lit(0)).cast("long").alias("customers")
     )
-    total = out.agg(F.sum("customers").alias("_t"))
+    # The total spans the eight bucket rows only; a window over them keeps the
+    # people aggregate from being planned twice, as a join to its own total would.
+    total = F.sum("customers").over(Window.partitionBy())
     return (
-        out.crossJoin(total)
-        .select("gap_bucket", "customers", pct("customers", "_t").alias("pct_of_repeaters"), "_o")
+        out.select("gap_bucket", "customers", pct("customers", total).alias("pct_of_repeaters"), "_o")
         .orderBy("_o")
         .drop("_o")
     )
@@ -193,13 +194,16 @@ def repeat_survival_curve(
         F.coalesce("events", F.lit(0)).cast("long").alias("events"),
     )
     factor = F.when(F.col("at_risk") > 0, F.lit(1.0) - F.col("events") / F.col("at_risk")).otherwise(F.lit(1.0))
+    # Running product over the max_month + 1 month rows; a zero factor makes
+    # every later survival zero. The window spans only those rows.
+    upto = Window.orderBy("month_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     a = per_month.withColumn("_f", factor)
-    b = a.select(F.col("month_number").alias("_k"), F.col("_f").alias("_fk"))
-    # Product over k <= m; a zero factor makes every later survival zero.
-    prod = a.join(F.broadcast(b), F.col("_k") <= F.col("month_number")).groupBy("month_number", "at_risk", "events").agg(
-        F.when(F.min("_fk") <= 0, F.lit(0.0)).otherwise(F.exp(F.sum(F.log(F.col("_fk"))))).alias("survival")
-    )
-    return prod.orderBy("month_number")
+    return a.select(
+        "month_number",
+        "at_risk",
+        "events",
+        F.when(F.min("_f").over(upto) <= 0, F.lit(0.0)).otherwise(F.exp(F.sum(F.log("_f")).over(upto))).alias("survival"),
+    ).orderBy("month_number")
 
 
 def two_proportion_test(n1, r1, n2, r2) -> dict:
