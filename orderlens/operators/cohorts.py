@@ -251,8 +251,9 @@ def retention_by_state(
 def monthly_order_volume(orders: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Distinct orders per month of their earliest purchase, flagging sparse months.
 
-    The median is taken over the monthly rows (one per month), a table that
-    is small by construction.
+    The median and the last complete month are windows over the monthly rows
+    (one per month, a table bounded by the calendar span), so the orders are
+    aggregated once rather than once per figure joined back.
     """
     per_order = (
         orders.where(F.col(TS).isNotNull())
@@ -260,13 +261,14 @@ def monthly_order_volume(orders: DataFrame, min_share: float = 0.5) -> DataFrame
         .agg(month_start(F.min(TS)).alias("purchase_month"))
     )
     monthly = per_order.groupBy("purchase_month").agg(F.count("*").alias("orders"))
-    med = monthly.agg(F.median("orders").cast("double").alias("median_orders"))
-    flagged = monthly.crossJoin(F.broadcast(med)).withColumn(
+    every_month = Window.partitionBy()
+    flagged = monthly.withColumn("median_orders", F.median("orders").over(every_month).cast("double")).withColumn(
         "is_complete", F.col("orders") >= F.lit(min_share) * F.col("median_orders")
     )
-    last = flagged.where("is_complete").agg(F.max("purchase_month").alias("last_complete_month"))
-    return (
-        flagged.crossJoin(F.broadcast(last))
-        .select("purchase_month", "orders", "median_orders", "is_complete", "last_complete_month")
-        .orderBy("purchase_month")
-    )
+    return flagged.select(
+        "purchase_month",
+        "orders",
+        "median_orders",
+        "is_complete",
+        F.max(F.when(F.col("is_complete"), F.col("purchase_month"))).over(every_month).alias("last_complete_month"),
+    ).orderBy("purchase_month")
