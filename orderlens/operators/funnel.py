@@ -76,44 +76,39 @@ def order_funnel(orders: DataFrame, stages=STAGES) -> DataFrame:
     return funnel_from_counts(stage_counts(orders, stages), stages)
 
 
-def leak_candidates(funnel: DataFrame) -> DataFrame:
-    """Transitions of a funnel with their unrounded drop rate (previous orders > 0)."""
+def with_leak_flag(funnel: DataFrame) -> DataFrame:
+    """Funnel rows with ``from_stage`` and ``is_biggest_leak`` on the worst transition.
+
+    The worst transition has the highest drop rate among those whose previous
+    stage has orders; the earliest wins ties. Rates are compared exactly as
+    cross-multiplied decimals, so equal rates are never split by floating
+    point error and large counts cannot overflow. The comparison runs over a
+    window on the funnel's stage rows (one per stage, bounded by the stage
+    list), so the funnel is computed once instead of once per self-join.
+    """
     w = Window.orderBy("stage_order")
-    prev_orders = F.lag("orders").over(w)
-    return (
-        funnel.select(
-            F.lag("stage").over(w).alias("from_stage"),
-            F.col("stage").alias("to_stage"),
-            "stage_order",
-            "dropoff_count",
-            "dropoff_pct_of_prev_stage",
-            prev_orders.alias("prev_orders"),
-        )
-        .where(F.col("prev_orders").isNotNull() & (F.col("prev_orders") > 0))
-        .withColumn("rate", F.col("dropoff_count").cast("double") / F.col("prev_orders"))
+    rows = funnel.withColumns(
+        {"from_stage": F.lag("stage").over(w), "_prev": F.lag("orders").over(w).cast("decimal(38,0)")}
+    )
+    candidate = F.col("_prev").isNotNull() & (F.col("_prev") > 0)
+    drop = F.col("dropoff_count").cast("decimal(38,0)")
+    stages = F.collect_list(
+        F.when(candidate, F.struct(F.col("stage_order").alias("o"), drop.alias("d"), F.col("_prev").alias("p")))
+    ).over(Window.partitionBy())
+    me_o, me_d, me_p = F.col("stage_order"), drop, F.col("_prev")
+    beaten = F.exists(
+        stages, lambda x: (x["d"] * me_p > me_d * x["p"]) | ((x["d"] * me_p == me_d * x["p"]) & (x["o"] < me_o))
     )
+    return rows.withColumn("is_biggest_leak", F.coalesce(candidate & ~beaten, F.lit(False))).drop("_prev")
 
 
 def biggest_funnel_leak(funnel: DataFrame) -> DataFrame:
-    """The transition with the highest drop rate; the earliest wins ties.
-
-    Rates are compared exactly as fractions (cross-multiplied), so two equal
-    rates are never separated by floating point error.
-    """
-    c = leak_candidates(funnel)
-    a = c.alias("a")
-    b = c.alias("b")
-    beaten = a.join(
-        b,
-        (F.col("b.dropoff_count") * F.col("a.prev_orders") > F.col("a.dropoff_count") * F.col("b.prev_orders"))
-        | (
-            (F.col("b.dropoff_count") * F.col("a.prev_orders") == F.col("a.dropoff_count") * F.col("b.prev_orders"))
-            & (F.col("b.stage_order") < F.col("a.stage_order"))
-        ),
-        "left_semi",
+    """The transition with the highest drop rate; the earliest wins ties."""
+    return (
+        with_leak_flag(funnel)
+        .where("is_biggest_leak")
+        .select("from_stage", F.col("stage").alias("to_stage"), "dropoff_count", "dropoff_pct_of_prev_stage")
     )
-    best = a.join(beaten.select("stage_order"), "stage_order", "left_anti")
-    return best.select("from_stage", "to_stage", "dropoff_count", "dropoff_pct_of_prev_stage")
 
 
 def _thousands(c) -> F.Column:
@@ -124,14 +119,13 @@ def _thousands(c) -> F.Column:
 
 def funnel_report(funnel: DataFrame) -> DataFrame:
     """The funnel with display labels and a flag on the target stage of the biggest leak."""
-    leak = biggest_funnel_leak(funnel).select(F.col("to_stage").alias("stage"), F.lit(True).alias("_leak"))
     pct_text = F.format_string("%.2f", F.col("dropoff_pct_of_prev_stage"))
     label = F.when(
         (F.col("stage_order") > 1) & F.col("dropoff_pct_of_prev_stage").isNotNull(),
         F.concat(F.lit("-"), _thousands(F.col("dropoff_count")), F.lit(" ("), pct_text, F.lit("%)")),
     )
     return (
-        funnel.join(F.broadcast(leak), "stage", "left")
+        with_leak_flag(funnel)
         .select(
             "stage_order",
             "stage",
@@ -141,7 +135,7 @@ def funnel_report(funnel: DataFrame) -> DataFrame:
             "dropoff_pct_of_prev_stage",
             _thousands(F.col("orders")).alias("orders_label"),
             label.alias("dropoff_label"),
-            F.coalesce(F.col("_leak"), F.lit(False)).alias("is_biggest_leak"),
+            "is_biggest_leak",
         )
         .orderBy("stage_order")
     )

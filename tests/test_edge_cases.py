@@ -178,6 +178,18 @@ def test_negative_leak_and_label(spark):
     assert rep[3][7] == "-2 (100.00%)" and rep[3][8] is True
 
 
+def test_biggest_leak_exact_tie_on_large_counts(spark):
+    # Made-up counts: both first transitions lose exactly a third, and the
+    # cross products exceed the range of a 64-bit integer.
+    counts = spark.createDataFrame(
+        [(9 * 10**12, 6 * 10**12, 4 * 10**12, 4 * 10**12)], "placed long, approved long, shipped long, delivered long"
+    )
+    f = funnel.funnel_from_counts(counts)
+    assert rows(funnel.biggest_funnel_leak(f)) == [("Order Placed", "Approved", 3 * 10**12, 33.33)]
+    flags = [r[8] for r in rows(funnel.funnel_report(f))]
+    assert flags == [False, True, False, False]
+
+
 def test_rounding_is_half_away_from_zero(spark):
     df = spark.createDataFrame([(23, 4000), (-23, 4000), (1, 3), (2, 3)], "a long, b long")
     from orderlens.functions import pct
