@@ -103,24 +103,58 @@ def orphan_payments_audit(orders: DataFrame, payments: DataFrame, reviews: DataF
 def orders_without_customer_audit(
     orders: DataFrame, customers: DataFrame, payments: DataFrame, reviews: DataFrame
 ) -> DataFrame:
-    """Orders lacking a customer, payment or review; customer rows lacking an order."""
+    """Orders lacking a customer, payment or review; customer rows lacking an order.
+
+    Counts are of distinct non-NULL keys; the base of each share is the
+    distinct keys (NULL included) of the table checked. Each distinct key set
+    is marked and left joined once: per order_id the three missing flags come
+    from one-to-one joins on the order_id partitioning, and per customer key
+    one join to the customers seen in orders, so each table is read once and
+    two single-row aggregates give all four checks.
+    """
+
+    def present(df: DataFrame, key: str, flag: str) -> DataFrame:
+        return df.select(key).distinct().withColumn(flag, F.lit(True))
+
     order_keys = orders.select("order_id", "customer_id").distinct()
-    ids = order_keys.select("order_id").distinct()
-    cust_ids = customers.select("customer_id").distinct()
-
-    def check(name, keys, base, missing_from, on, counted):
-        found = keys.join(missing_from, on, "left_anti").agg(F.count_distinct(counted).alias("keys"))
-        total = base.agg(F.count("*").alias("_base"))
-        return found.crossJoin(total).select(
-            F.lit(name).alias("check_name"), "keys", pct("keys", "_base").alias("pct_of_base")
+    with_customer = order_keys.join(present(customers, "customer_id", "_c"), "customer_id", "left")
+    per_order = (
+        with_customer.groupBy("order_id")
+        .agg(F.max(F.col("_c").isNull()).alias("_no_customer"))
+        .join(present(payments, "order_id", "_p"), "order_id", "left")
+        .join(present(reviews, "order_id", "_r"), "order_id", "left")
+    )
+    known = F.col("order_id").isNotNull()
+    order_side = per_order.agg(
+        F.count("*").alias("_orders"),
+        F.count_if(known & F.col("_no_customer")).alias("_no_customer"),
+        F.count_if(known & F.col("_p").isNull()).alias("_no_payment"),
+        F.count_if(known & F.col("_r").isNull()).alias("_no_review"),
+    )
+    customer_side = (
+        customers.select("customer_id")
+        .distinct()
+        .join(present(orders, "customer_id", "_o"), "customer_id", "left")
+        .agg(
+            F.count("*").alias("_customers"),
+            F.count_if(F.col("customer_id").isNotNull() & F.col("_o").isNull()).alias("_no_order"),
         )
-
-    order_customers = orders.select("customer_id").distinct()
+    )
+    checks = F.array(
+        *[
+            F.struct(F.lit(name).alias("check_name"), F.col(found).alias("keys"), F.col(base).alias("_base"))
+            for name, found, base in (
+                ("order_without_customer", "_no_customer", "_orders"),
+                ("customer_without_order", "_no_order", "_customers"),
+                ("order_without_payment", "_no_payment", "_orders"),
+                ("order_without_review", "_no_review", "_orders"),
+            )
+        ]
+    )
     return (
-        check("order_without_customer", order_keys, ids, cust_ids, "customer_id", "order_id")
-        .unionByName(check("customer_without_order", cust_ids, cust_ids, order_customers, "customer_id", "customer_id"))
-        .unionByName(check("order_without_payment", ids, ids, payments.select("order_id").distinct(), "order_id", "order_id"))
-        .unionByName(check("order_without_review", ids, ids, reviews.select("order_id").distinct(), "order_id", "order_id"))
+        order_side.crossJoin(customer_side)
+        .select(F.inline(checks))
+        .select("check_name", F.col("keys").cast("long"), pct("keys", "_base").alias("pct_of_base"))
     )
 
 
