@@ -243,3 +243,17 @@ def test_month_offsets_count_calendar_months(spark):
     df = spark.createDataFrame([(dt.date(2018, 1, 31), dt.date(2018, 2, 1))], "a date, b date")
     assert df.select(months_from("a", "b")).first()[0] == 1
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_recommended_settings_scale_with_input(spark):
+    from orderlens.plans import settings
+
+    small = settings.recommended_conf(10 * 1024 * 1024, 8)
+    big = settings.recommended_conf(100 * 1024**4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // settings.SHUFFLE_PARTITION_BYTES
+    applied = settings.apply_unset(spark, small)
+    # The test session was built with its own shuffle partition count, which wins.
+    assert "spark.sql.shuffle.partitions" not in applied
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
