@@ -2,16 +2,20 @@
 
 The q-quantile of a sample is its smallest value v with at least q of the
 sample at or below v (``percentile_disc``). Collecting a whole group to sort
-it does not scale, so the search runs in two passes:
+it does not scale, so the search narrows down in passes:
 
 1. count the sample per coarse bucket (``floor(value / width)``), take
    running counts over the buckets (a small table) and find the bucket
    holding the target rank ``ceil(q * n)``;
-2. count the distinct values inside that bucket only and pick the value
-   whose running count first reaches the rank.
+2. for each refinement fan-out, count only the rows of that bucket in
+   buckets ``fan-out`` times finer and find the finer bucket holding the
+   rank, carrying the count of rows below it;
+3. count the distinct values inside the finest bucket only and pick the
+   value whose running count first reaches the rank.
 
-Both passes are partial aggregations; only bucket counts and the values of
-one bucket per (group, q) reach a window.
+Every pass is a partial aggregation. A window never holds more than one
+fan-out of buckets, or the distinct values of one finest bucket, for one
+(group, quantile), however many rows a group has.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+UPTO = (Window.unboundedPreceding, Window.currentRow)
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -28,40 +34,55 @@ def exact_quantiles(
     value: str,
     targets: dict[str, str],
     width: float = 1.0,
+    fanouts: tuple[int, ...] = (2**20,),
 ) -> DataFrame:
     """One row per group of ``keys`` with one column per target quantile.
 
     ``targets`` maps output column names to quantiles given as decimal
-    strings (``"0.9"``), so ranks are computed exactly.
+    strings (``"0.9"``), so ranks are computed exactly. Buckets start
+    ``width`` wide and each fan-out divides them further; choose them so the
+    finest bucket holds few distinct values at the value's resolution (one
+    hour split 2**20 ways is 3.4 ms, a few thousand microsecond values).
     """
     spark = df.sparkSession
+    widths = [float(width)]
+    for f in fanouts:
+        widths.append(widths[-1] / f)
+    path = [f"_b{i}" for i in range(len(widths))]
     v = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    v = v.withColumn("_b", F.floor(F.col("_v") / F.lit(width)))
-    buckets = v.groupBy(*keys, "_b").agg(F.count("*").alias("_n"))
-    w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = buckets.select(
+    v = v.select(*keys, "_v", *[F.floor(F.col("_v") / F.lit(w)).alias(p) for w, p in zip(widths, path)])
+    qs = spark.createDataFrame(
+        [(name, Decimal(q)) for name, q in targets.items()], "_name string, _q decimal(10,6)"
+    )
+    coarse = v.groupBy(*keys, path[0]).agg(F.count("*").alias("_n"))
+    coarse = coarse.select(
         *keys,
-        "_b",
+        path[0],
         "_n",
-        F.sum("_n").over(w).alias("_cum"),
+        F.sum("_n").over(Window.partitionBy(*keys).orderBy(path[0]).rowsBetween(*UPTO)).alias("_cum"),
         F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"),
     )
-    qs = spark.createDataFrame(
-        [(name, Decimal(q)) for name, q in targets.items()], "_name string, _q decimal(10,6)"
-    )
-    # Rank of the answer: ceil(q * n), at least 1.
-    ranked = buckets.crossJoin(F.broadcast(qs)).withColumn(
+    # Rank of the answer: ceil(q * n), at least 1. The targets are few.
+    ranked = coarse.crossJoin(F.broadcast(qs)).withColumn(
         "_rank", F.greatest(F.ceil(F.col("_q") * F.col("_total")), F.lit(1)).cast("long")
     )
-    hit = ranked.where((F.col("_cum") - F.col("_n") < F.col("_rank")) & (F.col("_cum") >= F.col("_rank"))).select(
-        *keys, "_b", "_name", "_rank", (F.col("_cum") - F.col("_n")).alias("_before")
-    )
+    hit = _holding_rank(ranked, keys, path[:1])
+    for level in range(1, len(widths)):
+        # Rows of the bucket holding the rank, in buckets one fan-out finer.
+        finer = (
+            v.join(hit, [*keys, *path[:level]])
+            .groupBy(*keys, "_name", "_rank", "_before", *path[: level + 1])
+            .agg(F.count("*").alias("_n"))
+        )
+        order = Window.partitionBy(*keys, "_name").orderBy(path[level]).rowsBetween(*UPTO)
+        finer = finer.withColumn("_cum", F.col("_before") + F.sum("_n").over(order))
+        hit = _holding_rank(finer, keys, path[: level + 1])
     # The hit table has one row per group and quantile; its size is bounded
     # by the number of groups, not by the sample.
-    values = v.join(hit, [*keys, "_b"], "inner").groupBy(*keys, "_name", "_rank", "_before", "_v").agg(
+    values = v.join(hit, [*keys, *path]).groupBy(*keys, "_name", "_rank", "_before", "_v").agg(
         F.count("*").alias("_c")
     )
-    wv = Window.partitionBy(*keys, "_name").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wv = Window.partitionBy(*keys, "_name").orderBy("_v").rowsBetween(*UPTO)
     picked = (
         values.withColumn("_run", F.col("_before") + F.sum("_c").over(wv))
         .where(F.col("_run") >= F.col("_rank"))
@@ -72,6 +93,13 @@ def exact_quantiles(
     return out.select(*keys, *[F.col(n).cast("double").alias(n) for n in targets])
 
 
+def _holding_rank(buckets: DataFrame, keys: list[str], path: list[str]) -> DataFrame:
+    """The bucket whose running count first reaches ``_rank``, with the rows below it as ``_before``."""
+    below = F.col("_cum") - F.col("_n")
+    return buckets.where((below < F.col("_rank")) & (F.col("_cum") >= F.col("_rank"))).select(
+        *keys, "_name", "_rank", below.alias("_before"), *path
+    )
+
 
 def with_running_counts(hist: DataFrame, keys: list[str], value: str, count: str) -> DataFrame:
     """A (keys, value, count) histogram with each group's running count ``_cum`` and total ``_total``.
