@@ -132,9 +132,11 @@ def region_rates(train: DataFrame) -> DataFrame:
 
 def with_region_rate(people: DataFrame, rates: DataFrame, train: DataFrame) -> DataFrame:
     overall = train.agg(F.avg("label").alias("_g"))
-    # Regions are few (one row each), so the rate table is broadcast.
+    # One row per region: Spark broadcasts it when its measured size is under
+    # the broadcast threshold and shuffles it otherwise, since region codes
+    # are not bounded by the data's promises. ``overall`` is one row.
     return (
-        people.join(F.broadcast(rates), "region", "left")
+        people.join(rates, "region", "left")
         .crossJoin(F.broadcast(overall))
         .withColumn("region_rate", F.coalesce("region_rate", "_g"))
         .drop("_g")
