@@ -97,3 +97,25 @@ def test_review_text_beats_majority_on_held_out_reviews(spark):
     ).collect()[0]
     majority = max(r["positive_share"], 1 - r["positive_share"])
     assert r["accuracy"] > majority + 0.05
+
+
+def test_repeat_propensity_ranks_held_out_people_above_chance(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from orderlens.sources.tables import MarketTables
+
+    t = MarketTables.load(spark, os.path.join(data_root(), "sf0.01"))
+    feats = models.first_order_features(t.orders, t.customers, t.payments, t.reviews)
+    train, holdout = models.repeat_propensity_split(feats)
+    scored = models.score_repeat_propensity(models.fit_repeat_propensity(train), holdout)
+    rows = scored.join(holdout.select("customer_unique_id", "label"), "customer_unique_id")
+    stats = rows.selectExpr(
+        "count(*) AS n", "count(DISTINCT customer_unique_id) AS people",
+        "min(repeat_probability) AS lo", "max(repeat_probability) AS hi",
+    ).collect()[0]
+    assert stats["n"] == stats["people"] == holdout.count()
+    assert 0.0 <= stats["lo"] <= stats["hi"] <= 1.0
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="repeat_probability").evaluate(
+        rows.selectExpr("label", "repeat_probability")
+    )
+    assert auc > 0.5
