@@ -69,3 +69,9 @@ def saved(frame: DataFrame) -> DataFrame:
     if frame.sparkSession.sparkContext.getCheckpointDir() is None:
         frame.sparkSession.sparkContext.setCheckpointDir(work_root(frame.sparkSession))
     return frame.checkpoint()
+
+
+def saved_compact(frame: DataFrame, rows: int = 250_000) -> DataFrame:
+    """Like ``saved``, and later read by one task for every ``rows`` rows, so small tables cost few tasks and shuffle files."""
+    kept = saved(frame)
+    return kept.coalesce(kept.count() // rows + 1)

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import Memo, import_on_workers, row_key, saved
+from .common import Memo, import_on_workers, row_key, saved, saved_compact
 from .components import components
 
 BANDS, ROWS = 40, 6
@@ -188,7 +188,7 @@ def links(documents: DataFrame, classes: DataFrame, size: int, percent: int) ->
     members = classes.select("id", F.explode("bands").alias("band"))
     # The hub is the id nearest to the band's key in its bits, so each bucket draws its own.
     shared = members.groupBy("band").agg(F.count("*").alias("n"), F.min(F.col("id").bitwiseXOR(F.col("band"))).alias("hub")).filter("n > 1")
-    members = saved(members.join(shared.select("band", F.col("hub").bitwiseXOR(F.col("band")).alias("hub")), "band"))
+    members = saved_compact(members.join(shared.select("band", F.col("hub").bitwiseXOR(F.col("band")).alias("hub")), "band"))
 
     wanted = members.select("id").distinct().join(classes.select("id", "key"), "id")
     texts = documents.select(row_key("doc_id", "text").alias("key"), "text").join(wanted, "key").dropDuplicates(["id"])
@@ -196,22 +196,24 @@ def links(documents: DataFrame, classes: DataFrame, size: int, percent: int) ->
 
     pairs = members.filter("id <> hub").select("id", "hub").distinct().join(features, "id").join(others("hub"), "hub").filter(alike)
     nearest = F.slice(F.array_sort(F.collect_list(F.struct(differing_bits("sketch", "other_sketch").alias("bits"), "hub"))), 1, 2)
-    chosen = saved(pairs.groupBy("id").agg(nearest.alias("near")).select("id", F.explode("near.hub").alias("group")))
+    chosen = saved_compact(pairs.groupBy("id").agg(nearest.alias("near")).select("id", F.explode("near.hub").alias("group")))
     hubs = chosen.select("group").distinct().select("group", F.col("group").alias("id"))
-    first = saved(confirmed(chosen, hubs, sets, percent, every=True))
+    first = saved_compact(confirmed(chosen, hubs, sets, percent, every=True))
 
     grouped = components(first)
     group = F.coalesce("component", "id").alias("group")
     members = members.select("band", "id").join(grouped.withColumnRenamed("node", "id"), "id", "left").select("band", "id", group)
-    by_group = members.groupBy("band", "group").agg(F.count("*").alias("n"))
-    mixed_buckets = by_group.groupBy("band").agg(F.count("*").alias("groups"), F.max_by("group", "n").alias("largest")).filter("groups > 1").select("band", "largest")
-    members = saved(members.join(mixed_buckets, "band").join(features, "id"))
-    seen = members.select("band", F.col("group").alias("other_group"), F.col("id").alias("other"), F.col("n_shingles").alias("other_n"), F.col("sketch").alias("other_sketch"))
-    apart = (F.col("group") != F.col("other_group")) & ((F.col("other_group") == F.col("largest")) | (F.col("id") < F.col("other")))
-    open_pairs = members.filter("group <> largest").join(seen, "band").filter(apart & alike)
-    visitors = saved(open_pairs.select(F.col("other_group").alias("group"), "id").distinct())
+    by_group = members.groupBy("band", "group").agg(F.count("*").alias("n"), F.min("id").alias("other"))
+    several = by_group.groupBy("band").agg(F.count("*").alias("groups"), F.max_by("group", "n").alias("largest")).filter("groups > 1").select("band", "largest")
+    # Of two single documents in a bucket, the sketches tell; a larger group is met as a whole.
+    met = by_group.join(several, "band").join(others("other"), "other").withColumnsRenamed({"group": "other_group"})
+    smaller = members.join(several.withColumnRenamed("largest", "most"), "band").filter("group <> most").join(features, "id").drop("most")
+    apart = (F.col("other_group") == F.col("largest")) | (F.col("group") < F.col("other_group"))
+    open_pairs = smaller.join(met, "band").filter((F.col("group") != F.col("other_group")) & apart & ((F.col("n") > 1) | alike))
+    visitors = saved_compact(open_pairs.select(F.col("other_group").alias("group"), "id").distinct())
     seated = sets.select("id").join(grouped.withColumnRenamed("node", "id"), "id", "left").select("id", group).join(visitors.select("group").distinct(), "group", "left_semi")
-    return first.union(confirmed(seated.select("group", "id"), visitors, sets, percent, every=False))
+    known = grouped.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return known.union(confirmed(seated.select("group", "id"), visitors, sets, percent, every=False))
 
 
 def marked(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
