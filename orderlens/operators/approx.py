@@ -23,9 +23,6 @@ from orderlens.operators.values import order_values
 # log2 of the HyperLogLog sketch size: relative standard error about
 # 1.04 / sqrt(2**14) = 0.8%, so a 5% bound is about six errors away.
 HLL_LG_K = 14
-# Sketch estimates below this size are replaced by an exact distinct count
-# over the (few) rows of those months.
-EXACT_BELOW = 1000
 # Rank accuracy of percentile_approx: the rank error is at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -33,26 +30,15 @@ QUANTILE_ACCURACY = 10_000
 def approx_monthly_active_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct order_ids (exact) and estimated distinct people per purchase month.
 
-    Months whose sketch estimate is small are recounted exactly; they hold
-    few rows by definition, so the exact pass stays cheap.
+    A sketch counts exactly while it holds few people. The sketches have an
+    aggregate of their own, so there is one per month and task; together with
+    the exact count there would be one per order.
     """
     co = customer_orders(orders, customers).where(F.col(TS).isNotNull())
     co = co.select(month_start(TS).alias("purchase_month"), "order_id", PERSON)
-    est = co.groupBy("purchase_month").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(PERSON, HLL_LG_K)).alias("_est"),
-    )
-    small = est.where(F.col("_est") < EXACT_BELOW).select("purchase_month")
-    exact = (
-        co.join(F.broadcast(small), "purchase_month", "left_semi")
-        .groupBy("purchase_month")
-        .agg(F.count_distinct(PERSON).alias("_exact"))
-    )
-    return est.join(exact, "purchase_month", "left").select(
-        "purchase_month",
-        "orders",
-        F.coalesce("_exact", "_est").cast("double").alias("active_customers_estimate"),
-    )
+    counted = co.groupBy("purchase_month").agg(F.count_distinct("order_id").alias("orders"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(PERSON, HLL_LG_K)).cast("double")
+    return counted.join(co.groupBy("purchase_month").agg(estimate.alias("active_customers_estimate")), "purchase_month")
 
 
 def approx_order_value_quantiles_by_state(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:

@@ -106,6 +106,9 @@ def order_activity(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .distinct()
     )
     cohorts = co.groupBy(PERSON).agg(month_start(F.min(TS)).alias("cohort_month"))
+    # As a new expression, the key has a shuffle of its own. Spark splits a person with very many
+    # orders only in joins whose sides are both shuffled for them.
+    cohorts = cohorts.withColumn(PERSON, F.concat(PERSON, F.lit("")))
     tagged = co.join(cohorts, PERSON)
     return tagged.select(
         "order_id",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import is_key, normalize_state, normalize_status
 from orderlens.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS, REVIEWS
 from orderlens.sources.sinks import job_folder, publish, read_published
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import read_table_checked
 
 TS = "order_purchase_timestamp"
 MILESTONE_COLUMNS = ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
@@ -167,7 +167,7 @@ def review_rows(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- jobs
 
 def _ingest(spark: SparkSession, source_dir: str, table: str, job: str, split, key: list[str]) -> DataFrame:
-    raw = read_table(spark, source_dir, table)
+    raw = read_table_checked(spark, source_dir, table)
     clean, quarantine = split(raw)
     folder = job_folder(spark, job)
     publish(spark, folder, {"clean": clean.sortWithinPartitions(*key), "quarantine": quarantine})

@@ -107,14 +107,18 @@ def publish(
     return run_id
 
 
-def batch_run_id(batch_id: int) -> str:
-    """Run id of a streaming batch: sorts by batch, unique per attempt."""
-    return f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+def batch_run_id(query_id: str, batch_id: int) -> str:
+    """Run id of a streaming batch, unique per attempt; a new checkpoint has another query id."""
+    return f"{query_id}-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
 
-def batch_committed(spark: SparkSession, folder: str, batch_id: int) -> bool:
-    prefix = f"{batch_id:012d}-"
-    return any(r.startswith(prefix) for r in committed_runs(spark, folder))
+def batch_of_run(run_id: str) -> str:
+    """What all attempts of one streaming batch share in their run ids."""
+    return run_id.rsplit("-", 1)[0]
+
+
+def batch_committed(spark: SparkSession, folder: str, query_id: str, batch_id: int) -> bool:
+    return f"{query_id}-{batch_id:012d}" in map(batch_of_run, committed_runs(spark, folder))
 
 
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
