@@ -90,8 +90,6 @@ class WordTokens:
 
     def learn(self, words: set[str]) -> None:
         """Encode words not seen before, all in one string with a word a line."""
-        if len(self.seen) + len(words) > self.size:
-            self.seen = {"": b""}
         lines = "\n".join(words)
         if odd := set(ODD.findall(lines)):
             self.seen.update((word, self.encode_alone(word)) for word in odd)
@@ -121,10 +119,12 @@ class WordTokens:
         out = []
         for i in range(0, len(split), 256):
             part = split[i : i + 256]
-            if new := set().union(*part).difference(self.seen):
+            needed = set().union(*part)
+            new = needed.difference(self.seen)
+            if len(self.seen) + len(new) > self.size:
+                self.seen, new = {"": b""}, needed - {""}
+            if new:
                 self.learn(new)
-                if len(self.seen) <= len(new) + 1:  # begun anew: words known before are needed again
-                    self.learn(set().union(*part).difference(self.seen))
             out += [b"".join(map(self.seen.__getitem__, words)) for words in part]
         return out
 
