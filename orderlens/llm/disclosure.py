@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import spans
-from .common import row_key, text_of, words_of
+from .common import row_key, saved, text_of
 
 KINDS = ("email", "ip", "card", "phone")
 # Possessive repeats and a start that is no middle of a run keep long runs of characters linear.
@@ -26,6 +26,9 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
+# White space with the punctuation on either side; a run of punctuation is tried once, so long ones stay linear.
+BETWEEN_WORDS = r"""(?:(?<![.,;:!?"'()])[.,;:!?"'()]++)?[\x20\x09-\x0D]++[.,;:!?"'()]*+"""
+
 REACH = 60  # code points on either side of an identifier in which terms count as beside it
 MIN_CONTEXTS = 3
 GENERALISE_AT = 0.8
@@ -46,22 +49,26 @@ def identifiers(text: Column) -> Column:
     )
 
 
+def bare_words(text: Column) -> Column:
+    """The distinct words, lower-cased, without punctuation at their ends; an empty one may be among them."""
+    return F.array_distinct(F.split(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), BETWEEN_WORDS))
+
+
 def terms(text: Column) -> Column:
-    """The distinct words of three letters or more, lower-cased, without punctuation at their ends."""
-    bare = F.transform(words_of(text), lambda w: F.lower(F.btrim(w, F.lit(".,;:!?\"'()"))))
-    return F.array_distinct(F.filter(bare, lambda w: w.rlike(r"^\p{L}{3,}$")))
+    """The bare words that can be terms: three letters or more and nothing else."""
+    return F.filter(bare_words(text), lambda w: w.rlike(r"^\p{L}{3,}$"))
 
 
-def beside_identifiers(found: DataFrame) -> DataFrame:
-    """One row for each identifier of a document and term beside it: key, entity, term, context."""
-    each = found.select("key", "text", F.explode("found").alias("s"))
+def beside_identifiers(documents: DataFrame) -> DataFrame:
+    """One row for each identifier of a document: key, entity, and the terms beside it."""
+    # An outer explode keeps Spark from searching the texts once more to leave out empty arrays.
+    each = documents.select(row_key("doc_id", "text").alias("key"), "text", F.explode_outer(identifiers(text_of())).alias("s")).filter("s is not null")
     s = F.col("s")
     # Words cut by the border of the context are left out.
     before = F.regexp_replace(F.substring(F.col("text"), F.greatest(s["start"] - REACH, F.lit(0)) + 1, F.least(s["start"], F.lit(REACH))), r"^\S*+", "")
     after = F.regexp_replace(F.substring(F.col("text"), s["end"] + 1, F.lit(REACH)), r"(?<!\S)\S*+$", "")
     entity = F.concat_ws(":", s["kind"], F.lower(s["value"]))
-    contexts = each.select("key", entity.alias("entity"), terms(F.concat_ws(" ", before, after)).alias("terms"))
-    return contexts.select("key", "entity", F.hash("terms").alias("context"), F.explode("terms").alias("term"))
+    return each.select("key", entity.alias("entity"), terms(F.concat_ws(" ", before, after)).alias("terms"))
 
 
 def revealing_terms(documents: DataFrame, beside: DataFrame, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
@@ -70,9 +77,11 @@ def revealing_terms(documents: DataFrame, beside: DataFrame, min_contexts: int =
     Counts are numbers of documents, over all of ``documents``. A pair needs
     ``min_contexts`` different contexts, so copies of one text prove nothing.
     """
-    pairs = beside.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("key").alias("both")).filter(F.col("contexts") >= min_contexts)
+    each = beside.select("key", "entity", F.hash("terms").alias("context"), F.explode("terms").alias("term"))
+    pairs = each.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("key").alias("both")).filter(F.col("contexts") >= min_contexts)
     entities = beside.groupBy("entity").agg(F.count_distinct("key").alias("with_entity"))
-    with_term = documents.select(F.explode(terms(text_of())).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    # Only terms of ``pairs`` are looked up here, so other words needn't be told from terms.
+    with_term = documents.select(F.explode_outer(bare_words(text_of())).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     total = documents.agg(F.count("*").alias("total"))
     joined = pairs.join(entities, "entity").join(with_term, "term").crossJoin(F.broadcast(total))  # one row
     information = F.greatest(F.log2(F.col("total") / F.col("with_entity")), F.lit(1e-9))
@@ -88,11 +97,9 @@ def scanned(documents: DataFrame, generalise_at: float = GENERALISE_AT, remove_a
     Null and empty texts have no spans. Repeated rows each keep their own.
     """
     key = row_key("doc_id", "text")
-    any_identifier = "|".join(f"(?:{p})" for p in (EMAIL, IP, CARD, PHONE))
-    found = documents.filter(F.regexp_like("text", F.lit(any_identifier))).select(key.alias("key"), "text").withColumn("found", identifiers(F.col("text")))
-    beside = beside_identifiers(found.filter(F.size("found") > 0))
+    beside = saved(beside_identifiers(documents))
     revealing = revealing_terms(documents, beside, min_contexts).filter(F.col("disclosed") >= generalise_at)
-    own = beside.select("key", "entity", "term").join(revealing, ["entity", "term"]).groupBy("key", "term").agg(F.max("disclosed").alias("disclosed"))
+    own = beside.select("key", "entity", F.explode("terms").alias("term")).join(revealing, ["entity", "term"]).groupBy("key", "term").agg(F.max("disclosed").alias("disclosed"))
     # A document's own revealing terms; there are no more than words beside its identifiers.
     listed = lambda keep: F.array_join(F.array_sort(F.collect_list(F.when(keep, F.col("term")))), "|")
     removed = F.col("disclosed") >= remove_at
