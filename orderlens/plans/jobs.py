@@ -1,8 +1,9 @@
 """Runnable analyses: each function reads the extracts in ``source_dir`` and returns its result.
 
 Every function takes ``(spark, source_dir)``, where ``source_dir`` holds
-``market_orders.parquet``, ``market_customers.parquet``,
-``market_payments.parquet`` and ``market_reviews.parquet``. Results are lazy
+``market_orders``, ``market_customers``, ``market_payments`` and
+``market_reviews``, each as ``.parquet`` or ``.csv``. Analyses that judge how
+long people were observed also take ``last_complete_month``. Results are lazy
 DataFrames, except for jobs that write tables, which return the written
 table read back.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import approx, cohorts, funnel, people, quality, repeat, reviews, segments, values
+from orderlens.operators import approx, cohorts, funnel, lifetime, people, quality, repeat, reviews, segments, values
 from orderlens.operators.cohorts import DEFAULT_CUTOFF
 from orderlens.plans import ingest as _ingest
 from orderlens.plans import report as _report
@@ -75,13 +76,13 @@ def milestone_sequence_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cohorts
 
-def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source_dir: str, last_complete_month: str = DEFAULT_CUTOFF) -> DataFrame:
     t = _t(spark, source_dir)
-    return cohorts.cohort_retention(t.orders, t.customers, DEFAULT_CUTOFF)
+    return cohorts.cohort_retention(t.orders, t.customers, last_complete_month)
 
 
-def retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohorts.retention_matrix(cohort_retention(spark, source_dir))
+def retention_matrix(spark: SparkSession, source_dir: str, last_complete_month: str = DEFAULT_CUTOFF) -> DataFrame:
+    return cohorts.retention_matrix(cohort_retention(spark, source_dir, last_complete_month))
 
 
 def acquisition_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,25 +100,25 @@ def cohort_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.cohort_sizes(t.orders, t.customers)
 
 
-def eligible_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohorts.eligible_cohorts(cohort_retention(spark, source_dir))
+def eligible_cohorts(spark: SparkSession, source_dir: str, last_complete_month: str = DEFAULT_CUTOFF) -> DataFrame:
+    return cohorts.eligible_cohorts(cohort_retention(spark, source_dir, last_complete_month))
 
 
-def retention_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohorts.retention_range(cohort_retention(spark, source_dir))
+def retention_range(spark: SparkSession, source_dir: str, last_complete_month: str = DEFAULT_CUTOFF) -> DataFrame:
+    return cohorts.retention_range(cohort_retention(spark, source_dir, last_complete_month))
 
 
 def monthly_order_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.monthly_order_volume(_orders(spark, source_dir))
 
 
-def retention_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def retention_by_state(spark: SparkSession, source_dir: str, last_complete_month: str = DEFAULT_CUTOFF) -> DataFrame:
     t = _t(spark, source_dir)
-    return cohorts.retention_by_state(t.orders, t.customers, DEFAULT_CUTOFF)
+    return cohorts.retention_by_state(t.orders, t.customers, last_complete_month)
 
 
-def average_retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohorts.average_retention_curve(cohort_retention(spark, source_dir))
+def average_retention_curve(spark: SparkSession, source_dir: str, last_complete_month: str = DEFAULT_CUTOFF) -> DataFrame:
+    return cohorts.average_retention_curve(cohort_retention(spark, source_dir, last_complete_month))
 
 
 # ---------------------------------------------------------------- repeat
@@ -127,20 +128,20 @@ def overall_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return repeat.overall_repeat_rate(t.orders, t.customers)
 
 
-def repeat_rate_by_observation_window(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeat_rate_by_observation_window(spark: SparkSession, source_dir: str, last_complete_month: str = DEFAULT_CUTOFF) -> DataFrame:
     t = _t(spark, source_dir)
-    return repeat.repeat_rate_by_observation_window(t.orders, t.customers, DEFAULT_CUTOFF)
+    return repeat.repeat_rate_by_observation_window(t.orders, t.customers, last_complete_month)
 
 
-def censoring_bias(spark: SparkSession, source_dir: str) -> DataFrame:
+def censoring_bias(spark: SparkSession, source_dir: str, last_complete_month: str = DEFAULT_CUTOFF) -> DataFrame:
     t = _t(spark, source_dir)
-    windows = repeat.repeat_rate_by_observation_window(t.orders, t.customers, DEFAULT_CUTOFF)
+    windows = repeat.repeat_rate_by_observation_window(t.orders, t.customers, last_complete_month)
     return repeat.censoring_bias(windows)
 
 
-def censoring_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+def censoring_balance(spark: SparkSession, source_dir: str, last_complete_month: str = DEFAULT_CUTOFF) -> DataFrame:
     t = _t(spark, source_dir)
-    return reviews.censoring_balance(t.orders, t.customers, t.reviews, DEFAULT_CUTOFF)
+    return reviews.censoring_balance(t.orders, t.customers, t.reviews, last_complete_month)
 
 
 def customer_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,9 +159,9 @@ def first_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return people.first_orders(t.orders, t.customers)
 
 
-def repeat_rate_by_cohort_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeat_rate_by_cohort_month(spark: SparkSession, source_dir: str, last_complete_month: str = DEFAULT_CUTOFF) -> DataFrame:
     t = _t(spark, source_dir)
-    return repeat.repeat_rate_by_cohort_month(t.orders, t.customers, DEFAULT_CUTOFF)
+    return repeat.repeat_rate_by_cohort_month(t.orders, t.customers, last_complete_month)
 
 
 def time_to_second_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,9 +169,9 @@ def time_to_second_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return repeat.time_to_second_order(t.orders, t.customers)
 
 
-def repeat_survival_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeat_survival_curve(spark: SparkSession, source_dir: str, last_complete_month: str = DEFAULT_CUTOFF) -> DataFrame:
     t = _t(spark, source_dir)
-    return repeat.repeat_survival_curve(t.orders, t.customers, DEFAULT_CUTOFF)
+    return repeat.repeat_survival_curve(t.orders, t.customers, last_complete_month)
 
 
 def repeat_rate_by_first_review(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -236,6 +237,22 @@ def payment_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return values.payment_mix_by_month(t.orders, _ingest.clean_payments(t.payments))
 
 
+def cohort_lifetime_value(spark: SparkSession, source_dir: str, last_complete_month: str = DEFAULT_CUTOFF) -> DataFrame:
+    t = _t(spark, source_dir)
+    return lifetime.cohort_lifetime_value(t.orders, t.customers, t.payments, last_complete_month)
+
+
+def complaint_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifetime.complaint_phrases(_t(spark, source_dir).reviews)
+
+
+def first_order_experience_effect(
+    spark: SparkSession, source_dir: str, last_complete_month: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    t = _t(spark, source_dir)
+    return lifetime.first_order_experience_effect(t.orders, t.customers, t.reviews, last_complete_month)
+
+
 # ---------------------------------------------------------------- quality
 
 def key_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ def order_facts_table(spark: SparkSession, source_dir: str) -> DataFrame:
     t = MarketTables.load(spark, source_dir)
     df = order_facts(t.orders, t.customers, t.payments, t.reviews)
     folder = job_folder(spark, "order_facts_table")
-    out = df.withColumn("purchase_month", month_start(TS))
+    # Rows of a month come together before the write, so files follow the data and not tasks times months.
+    out = df.withColumn("purchase_month", month_start(TS)).hint("rebalance", "purchase_month")
     publish(spark, folder, {"facts": out}, partition_by={"facts": ["purchase_month"]})
     cols = [c for c in df.columns]
     return read_published(spark, folder, "facts").select(*cols)

@@ -48,7 +48,8 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(work_root(spark), "orderlens", job)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The path and its file system, as Hadoop objects."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,7 +61,7 @@ def new_run_id() -> str:
 
 
 def committed_runs(spark: SparkSession, folder: str) -> list[str]:
-    p, fs = _fs(spark, os.path.join(folder, COMMITS))
+    p, fs = file_system(spark, os.path.join(folder, COMMITS))
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if not s.getPath().getName().startswith("."))
@@ -72,7 +73,7 @@ def latest_run(spark: SparkSession, folder: str) -> str | None:
 
 
 def commit_run(spark: SparkSession, folder: str, run_id: str) -> None:
-    p, fs = _fs(spark, os.path.join(folder, COMMITS, run_id))
+    p, fs = file_system(spark, os.path.join(folder, COMMITS, run_id))
     out = fs.create(p, False)
     out.close()
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.sources.schemas import SCHEMAS
+from orderlens.sources.sinks import file_system
 
 
 class MissingColumnError(ValueError):
@@ -30,32 +33,49 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one extract ``<folder>/<name>.parquet`` with its declared schema.
+    """Read one extract with its declared schema, from Parquet or else from headed CSV.
 
-    Parquet columns are matched to the declared schema by name, so extra
-    columns are ignored and column order does not matter; passing the
-    schema also skips footer-based schema inference (a Spark job per read).
+    The extract is ``<folder>/<name>.parquet`` or, where that doesn't exist,
+    ``<folder>/<name>.csv``; each may be a file or a folder of files. Columns are
+    bound by name: extra ones are ignored, and a missing one is an error.
     Catalyst still prunes the scan to the columns a query uses.
     """
-    schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name))
-
-
-def read_table_checked(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Like ``read_table``, but fails when the file lacks a declared column."""
-    schema = SCHEMAS[name]
-    return _bind(spark.read.parquet(table_path(folder, name)), schema, name)
+    parquet = table_path(folder, name)
+    path, fs = file_system(spark, parquet)
+    csv = os.path.join(folder, f"{name}.csv")
+    if not fs.exists(path) and fs.exists(file_system(spark, csv)[0]):
+        return read_csv_table(spark, csv, name)
+    return _bind(spark.read.parquet(parquet), SCHEMAS[name], name)
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The text files at ``path`` that aren't empty, grouped by their first line."""
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        first_lines = list(pool.map(lambda f: spark.read.text(f).first(), files))
+    groups: dict[str, list[str]] = {}
+    for file, line in zip(files, first_lines, strict=True):
+        if line is not None:
+            groups.setdefault(line[0], []).append(file)
+    return groups
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = True) -> DataFrame:
     """Read headed CSV files of one extract, binding columns by header name.
 
-    Every column is first read as text from the header, so an explicit
-    schema can never bind by position; fields are then cast to the declared
-    types. Quoted fields may hold commas, doubled quotes and CR/LF line
-    breaks (``multiLine``); an empty unquoted field is NULL while a quoted
-    empty string stays an empty string.
+    Files may differ in the order of their columns: those with equal headers
+    are read together. Every column is first read as text and then cast to
+    its declared type. Quoted fields may hold commas, doubled quotes and CR/LF
+    line breaks (``multi_line``); an empty unquoted field is NULL while a
+    quoted empty string stays an empty string.
     """
+    groups = list(files_by_header(spark, path).values())
+    parts = [_read_csv(spark, files, name, multi_line) for files in (groups if len(groups) > 1 else [path])]
+    return reduce(DataFrame.union, parts)
+
+
+def _read_csv(spark: SparkSession, path: str | list[str], name: str, multi_line: bool) -> DataFrame:
+    """CSV files that share one header."""
     raw = (
         spark.read.option("header", True)
         .option("multiLine", multi_line)
@@ -64,41 +84,39 @@ def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool =
         .option("nullValue", None)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .option("enforceSchema", False)
         .csv(path)
     )
-    schema = SCHEMAS[name]
-    present = set(raw.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
-    if missing:
-        raise MissingColumnError(f"{path}: missing required column(s) {missing}")
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if f.dataType.typeName() == "timestamp_ntz":
-            c = F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss"))
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return raw.select(cols)
+    times = [f.name for f in SCHEMAS[name].fields if f.dataType.typeName() == "timestamp_ntz" and f.name in raw.columns]
+    parsed = {c: F.to_timestamp_ntz(F.col(c), F.lit("yyyy-MM-dd HH:mm:ss")) for c in times}
+    return _bind(raw.withColumns(parsed) if parsed else raw, SCHEMAS[name], str(path))
 
 
-@dataclass(frozen=True)
 class MarketTables:
-    """The four extracts as DataFrames."""
+    """The four extracts of a folder as DataFrames, each opened when first used."""
 
-    orders: DataFrame
-    customers: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "MarketTables":
-        return cls(
-            orders=read_table(spark, folder, "market_orders"),
-            customers=read_table(spark, folder, "market_customers"),
-            payments=read_table(spark, folder, "market_payments"),
-            reviews=read_table(spark, folder, "market_reviews"),
-        )
+        return cls(spark, folder)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "market_orders")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "market_customers")
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "market_payments")
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "market_reviews")
 
     def register_views(self) -> None:
         """Register the four tables as temporary views named after the extracts."""
