@@ -3,7 +3,7 @@
 The standard library's parser streams a page as events, which give one line
 for each block of text. Menus and lists of links have many tags for little
 text, articles few for much. The ratios are smoothed over neighbouring lines
-and split at a threshold. The region that holds the lines above it is the
+and split at a threshold. The container that holds the lines above it is the
 article, and all its blocks are kept, short ones too. Elements that are never
 part of an article are left out wherever they stand.
 """
@@ -30,23 +30,28 @@ NAMES = frozenset(
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 WORD = re.compile("[a-z]+")
+# Only these can be the article; a list, table, quotation or code block is a part of one.
+CONTAINERS = frozenset("article body center div html main section".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SIGMA = 2.0
 HELD = 0.8
 
 
 class Lines(HTMLParser):
-    """Collects the text blocks of a page with their tags and the element that holds them."""
+    """Collects the text blocks of a page with their tags and the container that holds them."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Open elements: name, whether outside the article, number of the region.
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]
+        # Open elements: name, whether outside the article, number of the region, and "a" or "h" inside a link or heading.
+        self.open: list[tuple[str, bool, int, str]] = [("", False, 0, "")]
         self.parents = [0]
+        self.names = [""]
         self.texts: list[str] = []
         self.tags: list[int] = []
         self.regions: list[int] = []
+        self.linked: list[bool] = []
         self.parts: list[str] = []
-        self.seen = 0
+        self.seen = self.link_chars = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -54,10 +59,11 @@ class Lines(HTMLParser):
             self.texts.append(text)
             self.tags.append(self.seen)
             self.regions.append(self.open[-1][2])
-        self.parts, self.seen = [], self.seen if not text else 0
+            self.linked.append(2 * self.link_chars > len(text))
+        self.parts, self.seen, self.link_chars = [], self.seen if not text else 0, 0
 
     def is_outside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in OUTSIDE or (tag == "header" and not any(name in ("article", "main") for name, _, _ in self.open)):
+        if tag in OUTSIDE or (tag == "header" and not any(name in ("article", "main") for name, _, _, _ in self.open)):
             return True
         if tag in ("html", "body", "article", "main"):
             return False
@@ -74,11 +80,12 @@ class Lines(HTMLParser):
         self.seen += 1
         if tag in VOID:
             return
-        _, outside, region = self.open[-1]
-        if tag not in INLINE and tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "td", "th"):
+        _, outside, region, inside = self.open[-1]
+        if tag in CONTAINERS:
             self.parents.append(region)
+            self.names.append(tag)
             region = len(self.parents) - 1
-        self.open.append((tag, outside or self.is_outside(tag, attrs), region))
+        self.open.append((tag, outside or self.is_outside(tag, attrs), region, inside or ("a" if tag == "a" else "h" if tag in HEADINGS else "")))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag in INLINE:
@@ -100,8 +107,11 @@ class Lines(HTMLParser):
                 break  # an inline end tag closes no block
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        _, outside, _, inside = self.open[-1]
+        if not outside:
             self.parts.append(data)
+            if inside == "a":
+                self.link_chars += len(data)
 
 
 def smoothed(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -111,6 +121,34 @@ def smoothed(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
     return np.convolve(np.pad(ratios, reach, mode="edge"), kernel, mode="valid")
 
 
+def within(values: np.ndarray, regions: np.ndarray, parents: list[int]) -> np.ndarray:
+    """The sum of the lines' values in each region and all that it holds."""
+    held = np.zeros(len(parents))
+    np.add.at(held, regions, values)
+    for region in range(len(held) - 1, 0, -1):  # parents come before their children
+        held[parents[region]] += held[region]
+    return held
+
+
+def article(lengths: np.ndarray, tags: np.ndarray, linked: np.ndarray, regions: np.ndarray, parents: list[int], names: list[str]) -> int:
+    """The region that is the whole article."""
+    ratios = smoothed(lengths / tags)
+    threshold = min(ratios.std(), ratios.max())
+    held = within(lengths * (ratios >= threshold), regions, parents)
+    # The innermost region that still holds nearly all of the content shows where the article is, but may be a part of it.
+    best = max(i for i in range(len(held)) if held[i] >= HELD * held[0])
+    around = [best]
+    while around[-1]:
+        around.append(parents[around[-1]])
+    for name in ("article", "main"):
+        if marked := [region for region in around if names[region] == name]:
+            return marked[-1]
+    # No element says where the article ends: it holds all lines of running text, and what stands around them up to the first menu.
+    running = within((lengths / tags >= threshold) & ~linked, regions, parents)
+    links = within(linked, regions, parents)
+    return next(r for r, outer in zip(around, [*around[1:], -1], strict=True) if running[r] == running[0] and (outer < 0 or links[outer] > links[r]))
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by single spaces; empty if there is no text."""
     lines = Lines()
@@ -120,17 +158,10 @@ def main_text(html: str) -> str:
     if not lines.texts:
         return ""
     lengths = np.array([len(t) for t in lines.texts], float)
-    ratios = smoothed(lengths / np.maximum(np.array(lines.tags), 1))
-    content = ratios >= min(ratios.std(), ratios.max())
-    held = np.zeros(len(lines.parents))
-    np.add.at(held, np.array(lines.regions), lengths * content)
-    for region in range(len(held) - 1, 0, -1):  # parents come before their children
-        held[lines.parents[region]] += held[region]
-    # The innermost region that still holds nearly all of the content.
-    best = max(i for i in range(len(held)) if held[i] >= HELD * held[0])
-    inside = [False] * len(held)
+    best = article(lengths, np.maximum(np.array(lines.tags), 1), np.array(lines.linked), np.array(lines.regions), lines.parents, lines.names)
+    inside = [False] * len(lines.parents)
     inside[best] = True
-    for region in range(best + 1, len(held)):
+    for region in range(best + 1, len(inside)):
         inside[region] = inside[lines.parents[region]]
     return " ".join(t for t, region in zip(lines.texts, lines.regions, strict=True) if inside[region])
 

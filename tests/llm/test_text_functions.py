@@ -97,3 +97,14 @@ def test_main_text():
         "Big & small First boldly said, and then a good deal more of the story. Short. The last paragraph has enough words to count as text of its own."
     )
     assert [html_text.main_text(x) for x in ("", "<p>", "<script>x</script>", "<p>one")] == ["", "", "", "one"]
+
+
+MENU = "<div><a href=1>Home</a> <a href=2>About</a></div>"
+LONG = "A sentence of the block that makes up most of the article. " * 8
+
+
+@pytest.mark.parametrize("block", [f"<ul><li>{LONG}</ul>", f"<pre><code>{LONG}</code></pre>", f"<table><tr><td>{LONG}</table>", f"<blockquote>{LONG}</blockquote>", f"<div><p>{LONG}</div>"])
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_an_article_that_is_mostly_one_block_is_whole(block, around):
+    page = f"<body>{MENU}<{around}><h1>Title</h1><p>Short start.</p>{block}<p>The end.</p></{around}>{MENU}</body>"
+    assert html_text.main_text(page) == f"Title Short start. {LONG.strip()} The end."
