@@ -10,7 +10,6 @@ part of an article are left out wherever they stand.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,20 +20,27 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-# Elements, ARIA roles and words in class names or ids that mark what isn't article text.
+# Elements, ARIA roles and whole class names or ids that mark what isn't article text.
 OUTSIDE = frozenset("aside button datalist dialog fieldset footer form head iframe menu nav noscript object script select style svg template textarea title".split())
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer masthead menu nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related reply replies "
-    "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads ad-banner ad-container ad-slot ad-wrapper advert adverts advertisement advertising banner breadcrumb breadcrumbs consent "
+    "cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice footer footer-widgets left-sidebar main-menu main-nav main-navigation masthead menu "
+    "nav nav-links nav-menu navbar navigation newsletter newsletter-signup notice notices page-footer pagination popup primary-sidebar promo promoted promotion "
+    "right-sidebar secondary-sidebar share share-buttons share-links sharing sidebar sidebar-left sidebar-right site-footer site-navigation social social-icons "
+    "social-links social-share sponsor sponsored subscribe toolbar top-nav widget widget-area widgets".split()
+)
+# Marked elements whose own articles are others than the page's.
+OTHERS = frozenset(
+    "comment comments comment-list comments-area comments-section disqus disqus-thread related related-articles related-posts related-stories reply replies respond".split()
 )
-WORD = re.compile("[a-z]+")
 # Only these can be the article; a list, table, quotation or code block is a part of one.
 CONTAINERS = frozenset("article body center div html main section".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SIGMA = 2.0
 HELD = 0.8
+# Where a line stands: in content, in a marked element, in one that no article brings back, or in an article inside a marked element.
+CONTENT, MARKED, DROPPED, REGAINED = range(4)
 
 
 class Lines(HTMLParser):
@@ -42,14 +48,15 @@ class Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Open elements: name, whether outside the article, number of the region, and "a" or "h" inside a link or heading.
-        self.open: list[tuple[str, bool, int, str]] = [("", False, 0, "")]
+        # Open elements: name, where its text stands, number of the region, and "a" or "h" inside a link or heading.
+        self.open: list[tuple[str, int, int, str]] = [("", CONTENT, 0, "")]
         self.parents = [0]
         self.names = [""]
         self.texts: list[str] = []
         self.tags: list[int] = []
         self.regions: list[int] = []
         self.linked: list[bool] = []
+        self.regained: list[bool] = []
         self.parts: list[str] = []
         self.seen = self.link_chars = 0
 
@@ -60,19 +67,36 @@ class Lines(HTMLParser):
             self.tags.append(self.seen)
             self.regions.append(self.open[-1][2])
             self.linked.append(2 * self.link_chars > len(text))
+            self.regained.append(any(where == REGAINED for _, where, _, _ in self.open))
         self.parts, self.seen, self.link_chars = [], self.seen if not text else 0, 0
 
-    def is_outside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in OUTSIDE or (tag == "header" and not any(name in ("article", "main") for name, _, _, _ in self.open)):
-            return True
-        if tag in ("html", "body", "article", "main"):
-            return False
+    def mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """What an element's own name and attributes say about its text."""
         for name, value in attrs:
-            if value and (name == "role" and value.lower() in ROLES or name in ("class", "id") and not NAMES.isdisjoint(WORD.findall(value.lower()))):
-                return True
             if name == "hidden" or (name == "aria-hidden" and value == "true"):
-                return True
-        return False
+                return CONTENT if tag in ("html", "body", "article", "main") else DROPPED
+        if tag in OUTSIDE or (tag == "header" and not any(name in ("article", "main") for name, _, _, _ in self.open)):
+            return MARKED
+        if tag in ("html", "body", "article", "main"):
+            return CONTENT
+        names = {n for name, value in attrs if value and name in ("class", "id") for n in value.lower().replace("_", "-").split()}
+        if not OTHERS.isdisjoint(names):
+            return DROPPED
+        if not NAMES.isdisjoint(names) or any(name == "role" and value and value.lower() in ROLES for name, value in attrs):
+            return MARKED
+        return CONTENT
+
+    def where(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """Where an element's text stands, given the element around it."""
+        around = self.open[-1][1]
+        if around == DROPPED:
+            return DROPPED
+        own = self.mark(tag, attrs)
+        if around == MARKED:
+            return REGAINED if tag in ("article", "main") else max(own, MARKED)
+        if own == MARKED and any(name == "article" for name, _, _, _ in self.open):
+            return DROPPED  # articles inside it are others than the one around it
+        return own or around
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -80,12 +104,12 @@ class Lines(HTMLParser):
         self.seen += 1
         if tag in VOID:
             return
-        _, outside, region, inside = self.open[-1]
+        _, _, region, inside = self.open[-1]
         if tag in CONTAINERS:
             self.parents.append(region)
             self.names.append(tag)
             region = len(self.parents) - 1
-        self.open.append((tag, outside or self.is_outside(tag, attrs), region, inside or ("a" if tag == "a" else "h" if tag in HEADINGS else "")))
+        self.open.append((tag, self.where(tag, attrs), region, inside or ("a" if tag == "a" else "h" if tag in HEADINGS else "")))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag in INLINE:
@@ -107,8 +131,8 @@ class Lines(HTMLParser):
                 break  # an inline end tag closes no block
 
     def handle_data(self, data: str) -> None:
-        _, outside, _, inside = self.open[-1]
-        if not outside:
+        _, where, _, inside = self.open[-1]
+        if where in (CONTENT, REGAINED):
             self.parts.append(data)
             if inside == "a":
                 self.link_chars += len(data)
@@ -155,15 +179,20 @@ def main_text(html: str) -> str:
     lines.feed(html)
     lines.close()
     lines.end_line()
-    if not lines.texts:
-        return ""
     lengths = np.array([len(t) for t in lines.texts], float)
-    best = article(lengths, np.maximum(np.array(lines.tags), 1), np.array(lines.linked), np.array(lines.regions), lines.parents, lines.names)
+    linked, regained = np.array(lines.linked, bool), np.array(lines.regained, bool)
+    # An article inside a marked element is the page's own if it outweighs the text outside such elements.
+    plain = lengths * ~linked
+    chosen = np.flatnonzero(~regained | (plain[regained].sum() > plain[~regained].sum()))
+    if not len(chosen):
+        return ""
+    regions = np.array(lines.regions)[chosen]
+    best = article(lengths[chosen], np.maximum(np.array(lines.tags)[chosen], 1), linked[chosen], regions, lines.parents, lines.names)
     inside = [False] * len(lines.parents)
     inside[best] = True
     for region in range(best + 1, len(inside)):
         inside[region] = inside[lines.parents[region]]
-    return " ".join(t for t, region in zip(lines.texts, lines.regions, strict=True) if inside[region])
+    return " ".join(lines.texts[i] for i, region in zip(chosen, regions, strict=True) if inside[region])
 
 
 def extract(html: Column) -> Column:

@@ -108,3 +108,14 @@ LONG = "A sentence of the block that makes up most of the article. " * 8
 def test_an_article_that_is_mostly_one_block_is_whole(block, around):
     page = f"<body>{MENU}<{around}><h1>Title</h1><p>Short start.</p>{block}<p>The end.</p></{around}>{MENU}</body>"
     assert html_text.main_text(page) == f"Title Short start. {LONG.strip()} The end."
+
+
+@pytest.mark.parametrize("mark", ["class=content-sidebar-wrap", "class='page has-sidebar'", "id=no-comments", "class=sidebar", "role=search"])
+def test_a_marked_container_keeps_the_article_inside(mark):
+    page = f"<body>{MENU}<div {mark}><article><h1>Title</h1><p>{LONG}</p><aside><article>Another story</article></aside></article></div></body>"
+    assert html_text.main_text(page) == f"Title {LONG.strip()}"
+
+
+def test_comments_and_teasers_are_no_article():
+    others = f"<div class=comments><article>{LONG * 3}</article></div><aside><article>A teaser</article></aside>"
+    assert html_text.main_text(f"<body>{MENU}<div><h1>Title</h1><p>{LONG}</p></div>{others}</body>") == f"Title {LONG.strip()}"
