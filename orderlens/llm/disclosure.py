@@ -64,9 +64,11 @@ def beside_identifiers(documents: DataFrame) -> DataFrame:
     # An outer explode keeps Spark from searching the texts once more to leave out empty arrays.
     each = documents.select(row_key("doc_id", "text").alias("key"), "text", F.explode_outer(identifiers(text_of())).alias("s")).filter("s is not null")
     s = F.col("s")
-    # Words cut by the border of the context are left out.
-    before = F.regexp_replace(F.substring(F.col("text"), F.greatest(s["start"] - REACH, F.lit(0)) + 1, F.least(s["start"], F.lit(REACH))), r"^\S*+", "")
-    after = F.regexp_replace(F.substring(F.col("text"), s["end"] + 1, F.lit(REACH)), r"(?<!\S)\S*+$", "")
+    # One code point more than the context shows whether its border cuts a word; such a word is left out.
+    before = F.substring(F.col("text"), F.greatest(s["start"] - REACH - 1, F.lit(0)) + 1, F.least(s["start"], F.lit(REACH + 1)))
+    before = F.when(s["start"] > REACH, F.regexp_replace(before, r"^\S*+", "")).otherwise(before)
+    after = F.substring(F.col("text"), s["end"] + 1, F.lit(REACH + 1))
+    after = F.when(F.length(after) > REACH, F.regexp_replace(after, r"(?<!\S)\S*+$", "")).otherwise(after)
     entity = F.concat_ws(":", s["kind"], F.lower(s["value"]))
     return each.select("key", entity.alias("entity"), terms(F.concat_ws(" ", before, after)).alias("terms"))
 
