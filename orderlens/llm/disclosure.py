@@ -5,7 +5,8 @@ away: if a word occurs almost only beside one person's address, the word names
 that person. How much a term says about an identifier is measured over the
 corpus as the share of the identifier's information content that knowing the
 term supplies (pointwise mutual information over information content). Terms
-above one threshold are generalised, and above a higher one removed.
+above one threshold are generalised, and above a higher one removed, wherever
+they stand in a document that holds the identifier.
 
 Everything runs as built-in Spark expressions.
 """
@@ -30,6 +31,9 @@ BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 BETWEEN_WORDS = r"""(?:(?<![.,;:!?"'()])[.,;:!?"'()]++)?[\x20\x09-\x0D]++[.,;:!?"'()]*+"""
 
 REACH = 60  # code points on either side of an identifier in which terms count as beside it
+FEW = 250_000  # rows that every executor can hold
+# Names can have hyphens, apostrophes and accents, and user names digits, dots and underscores; one letter alone says nothing.
+TERM = r"^(?=.*[\p{L}\p{N}])@?[\p{L}\p{M}\p{N}'’_.-]{2,}$"
 MIN_CONTEXTS = 3
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
@@ -55,8 +59,8 @@ def bare_words(text: Column) -> Column:
 
 
 def terms(text: Column) -> Column:
-    """The bare words that can be terms: three letters or more and nothing else."""
-    return F.filter(bare_words(text), lambda w: w.rlike(r"^\p{L}{3,}$"))
+    """The bare words that can be terms."""
+    return F.filter(bare_words(text), lambda w: w.rlike(TERM))
 
 
 def beside_identifiers(documents: DataFrame) -> DataFrame:
@@ -91,6 +95,15 @@ def revealing_terms(documents: DataFrame, beside: DataFrame, min_contexts: int =
     return joined.select("entity", "term", disclosed.alias("disclosed"))
 
 
+def own_terms(documents: DataFrame, beside: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Key, term and ``disclosed`` for the words of each document, near or far, that reveal one of its identifiers."""
+    revealing = saved(revealing)
+    # Few terms go to the words; only many are worth a shuffle of all words.
+    revealing = F.broadcast(revealing) if revealing.count() <= FEW else revealing
+    words = documents.select(row_key("doc_id", "text").alias("key"), F.explode(bare_words(text_of())).alias("term"))
+    return words.join(revealing, "term").join(beside.select("key", "entity"), ["key", "entity"], "left_semi").groupBy("key", "term").agg(F.max("disclosed").alias("disclosed"))
+
+
 def scanned(documents: DataFrame, generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT, min_contexts: int = MIN_CONTEXTS, into: str = "personal") -> DataFrame:
     """``documents`` with column ``into``: the spans to mask in ``text``.
 
@@ -101,9 +114,9 @@ def scanned(documents: DataFrame, generalise_at: float = GENERALISE_AT, remove_a
     key = row_key("doc_id", "text")
     beside = saved(beside_identifiers(documents))
     revealing = revealing_terms(documents, beside, min_contexts).filter(F.col("disclosed") >= generalise_at)
-    own = beside.select("key", "entity", F.explode("terms").alias("term")).join(revealing, ["entity", "term"]).groupBy("key", "term").agg(F.max("disclosed").alias("disclosed"))
-    # A document's own revealing terms; there are no more than words beside its identifiers.
-    listed = lambda keep: F.array_join(F.array_sort(F.collect_list(F.when(keep, F.col("term")))), "|")
+    own = own_terms(documents, beside, revealing)
+    # Longer terms come before their beginnings, so that they are found whole.
+    listed = lambda keep: F.array_join(F.sort_array(F.collect_list(F.when(keep, F.concat(F.lit(r"\Q"), "term", F.lit(r"\E")))), asc=False), "|")
     removed = F.col("disclosed") >= remove_at
     own = own.groupBy("key").agg(listed(~removed).alias("generalise"), listed(removed).alias("remove"))
     taken = set(documents.columns)
@@ -114,7 +127,7 @@ def scanned(documents: DataFrame, generalise_at: float = GENERALISE_AT, remove_a
             names[name] += "_"
     own = own.select(*(F.col(a).alias(b) for a, b in names.items()))
     text = text_of()
-    word = lambda c: F.when(F.coalesce(F.col(c), F.lit("")) == "", spans.NOTHING).otherwise(F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}@._%+-])(?:"), F.col(c), F.lit(r")(?![\p{L}\p{N}@])")))
+    word = lambda c: F.when(F.coalesce(F.col(c), F.lit("")) == "", spans.NOTHING).otherwise(F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}@._%+-])(?:"), F.col(c), F.lit(r")(?![\p{L}\p{M}\p{N}@])")))
     all_spans = F.concat(identifiers(text), *(F.when(F.col(names[c]).isNull(), F.array().cast(spans.SPAN)).otherwise(spans.find(text, c, word(names[c]))) for c in ("generalise", "remove")))
     joined = documents.withColumn(names["key"], key).join(own, names["key"], "left")
     return joined.withColumn(into, all_spans).drop(*names.values())
