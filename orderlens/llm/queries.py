@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, disclosure, html_text, metric_tree, near_duplicates, packing, quality, secret_scan, spans, unigram_counts, url_rules
+from . import bpe, centroids, disclosure, html_text, metric_tree, near_duplicates, packing, quality, quality_model, secret_scan, spans, unigram_counts, url_rules
 from .common import import_on_workers
 
 HOST_RULES = (
@@ -92,3 +92,19 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near copies of every document, by pairs of neighbouring words, and whether it is the one to keep."""
     marked = near_duplicates.marked(table(spark, source_dir, "documents"), shingle_words=2)
     return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings with 64 components, and how tight each is."""
+    vectors = table(spark, source_dir, "embeddings").select(F.col("vec_id").alias("id"), metric_tree.whole_numbers(F.col("embedding")).alias("vector")).filter(F.size("vector") == 64)
+    start = lambda i: F.sha2(F.concat(F.lit("3:"), i.cast("string")), 256)
+    return centroids.clustered(vectors, count=8, rounds=10, start=start).withColumnRenamed("id", "vec_id")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from two thirds of the labels; the rest is held out."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    labels = table(spark, source_dir, "labels").filter(remainder != 1).select("doc_id", F.col("quality").alias("label"))
+    found = quality_model.scored(table(spark, source_dir, "documents"), labels)
+    held_out = F.coalesce(remainder == 1, F.lit(False)).alias("held_out")
+    return found.select("doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
