@@ -15,6 +15,7 @@ from orderlens.functions.expressions import (
     pct_decimal,
     round_money_mean,
     round_ratio,
+    row_digest,
 )
 
 __all__ = [
@@ -32,4 +33,5 @@ __all__ = [
     "pct_decimal",
     "round_money_mean",
     "round_ratio",
+    "row_digest",
 ]

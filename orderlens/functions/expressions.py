@@ -7,6 +7,7 @@ whole-stage code generation and never calls back into Python.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -90,6 +91,14 @@ def months_from(start: str | Column, end: str | Column) -> Column:
     return ((F.year(e) - F.year(s)) * 12 + F.month(e) - F.month(s)).cast("int")
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of whole rows: equal rows share it, also where values are NULL.
+
+    The hash of a value passes over NULLs, so which ones are NULL is hashed too.
+    """
+    return F.xxhash64(*columns, *(F.isnull(c) for c in columns))
+
+
 def date_lit(value: str | _dt.date) -> Column:
     if isinstance(value, str):
         value = _dt.date.fromisoformat(value)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import month_start
+from orderlens.functions import month_start, row_digest
 
 PERSON = "customer_unique_id"
 TS = "order_purchase_timestamp"
@@ -32,9 +32,24 @@ def customer_dim(customers: DataFrame, *columns: str) -> DataFrame:
     return customers.select("customer_id", *cols).repartition("customer_id").distinct()
 
 
-def customer_orders(orders: DataFrame, customers: DataFrame, *order_columns: str) -> DataFrame:
-    """Each orders row joined to its customer row (inner; order rows repeat as given)."""
+def resolved_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each orders row with its person and region, for analyses that share one join.
+
+    Analyses take this table as ``orders``, with None for ``customers``. A
+    digest of the whole order row keeps different rows of one order apart.
+    """
+    rows = orders.select("order_id", "customer_id", TS, row_digest(orders.columns).alias("row"))
+    return rows.join(customer_dim(customers), "customer_id")
+
+
+def customer_orders(orders: DataFrame, customers: DataFrame | None, *order_columns: str) -> DataFrame:
+    """Each orders row joined to its customer row (inner; order rows repeat as given).
+
+    Without ``customers``, ``orders`` are ``resolved_orders``.
+    """
     cols = order_columns or ("order_id", TS)
+    if customers is None:
+        return orders.select(*cols, PERSON, "customer_state")
     o = orders.select("customer_id", *cols)
     return o.join(customer_dim(customers), "customer_id", "inner").drop("customer_id")
 

@@ -11,19 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import pct, round_ratio
-from orderlens.operators.people import PERSON, customer_dim
+from orderlens.operators.people import PERSON, customer_orders
 from orderlens.operators.repeat import repeat_rate
 from orderlens.operators.values import order_values, rounded_mean
 
 
-def _region_rows(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def _region_rows(orders: DataFrame, customers: DataFrame | None) -> DataFrame:
     """Order rows (as given) joined to their customer row, region not NULL."""
-    return (
-        orders.select("order_id", "customer_id")
-        .join(customer_dim(customers), "customer_id")
-        .where(F.col("customer_state").isNotNull())
-        .drop("customer_id")
-    )
+    return customer_orders(orders, customers, "order_id").where(F.col("customer_state").isNotNull())
 
 
 def top_segments(orders: DataFrame, customers: DataFrame, k: int = 5) -> DataFrame:

@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import cohorts, funnel, repeat, reviews, segments, values
+from orderlens.operators import cohorts, funnel, people, repeat, reviews, segments, values
 from orderlens.operators.cohorts import DEFAULT_CUTOFF
 from orderlens.plans.history import written
+from orderlens.sources.sinks import work_root
 from orderlens.sources.tables import MarketTables
 
 
@@ -21,11 +22,13 @@ def headline_findings(t: MarketTables, last_complete_month: str | None = None) -
     if last_complete_month is None:
         row = cohorts.monthly_order_volume(t.orders).select("last_complete_month").first()
         last_complete_month = row[0] if row and row[0] else DEFAULT_CUTOFF
+    work_root(t.spark)
+    resolved = people.resolved_orders(t.orders, t.customers).checkpoint()  # joined once for all findings
     leak = funnel.biggest_funnel_leak(funnel.order_funnel(t.orders))
-    windows = repeat.repeat_rate_by_observation_window(t.orders, t.customers, last_complete_month)
-    by_review = reviews.repeat_rate_by_first_review(t.orders, t.customers, t.reviews)
-    retention = cohorts.retention_range(cohorts.cohort_retention(t.orders, t.customers, last_complete_month))
-    regions = segments.geo_segmentation(t.orders, t.customers, t.payments)
+    windows = repeat.repeat_rate_by_observation_window(resolved, None, last_complete_month)
+    by_review = reviews.repeat_rate_by_first_review(resolved, None, t.reviews)
+    retention = cohorts.retention_range(cohorts.cohort_retention(resolved, None, last_complete_month))
+    regions = segments.geo_segmentation(resolved, None, t.payments)
 
     rate = "repeat_purchase_rate_pct"
     fair, low = repeat.FAIR_LABEL.format(m=6), reviews.review_group_labels()[0]
@@ -47,7 +50,7 @@ def headline_findings(t: MarketTables, last_complete_month: str | None = None) -
                 biggest_leak=(F.col("l"), F.col("v")),
             ),
             findings(values.funnel_value_at_risk(t.orders, t.payments), value_at_risk=(none, F.col("estimated_value_at_risk"))),
-            findings(repeat.overall_repeat_rate(t.orders, t.customers), overall_repeat_rate=(none, F.col("overall_repeat_rate_pct"))),
+            findings(repeat.overall_repeat_rate(resolved, None), overall_repeat_rate=(none, F.col("overall_repeat_rate_pct"))),
             findings(
                 windows.agg(of("observation_bucket", fair, True).alias("f"), of("observation_bucket", fair, False).alias("c")),
                 fair_window_repeat_rate=(none, F.col("f")),
@@ -74,5 +77,5 @@ def headline_findings(t: MarketTables, last_complete_month: str | None = None) -
 
 def headline_report(spark: SparkSession, source_dir: str, last_complete_month: str | None = None) -> DataFrame:
     """Write the findings table and return it; a rerun replaces it. The extracts may be CSV or Parquet."""
-    t = MarketTables(spark, source_dir)
+    t = MarketTables(spark, source_dir).as_parquet()
     return written(spark, "headline_report", headline_findings(t, last_complete_month))

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import cohorts, funnel, repeat, reviews, segments, values
+from orderlens.operators import cohorts, funnel, people, repeat, reviews, segments, values
 from orderlens.operators.cohorts import DEFAULT_CUTOFF
 from orderlens.sources.sinks import publish, run_path, work_root
 from orderlens.sources.tables import MarketTables
@@ -31,16 +31,17 @@ REPORT_TABLES = (
 
 
 def growth_results(t: MarketTables, last_complete_month: str | _dt.date = DEFAULT_CUTOFF) -> dict[str, DataFrame]:
-    retention = cohorts.cohort_retention(t.orders, t.customers, last_complete_month)
+    """The eight results by name. Orders and customers are joined once, into a table that six of them read."""
+    work_root(t.spark)
+    resolved = people.resolved_orders(t.orders, t.customers).checkpoint()
+    retention = cohorts.cohort_retention(resolved, None, last_complete_month).checkpoint()
     return {
         "order_funnel": funnel.order_funnel(t.orders),
         "cohort_retention": retention,
-        "repeat_rate_by_first_review": reviews.repeat_rate_by_first_review(t.orders, t.customers, t.reviews),
-        "geo_segmentation": segments.geo_segmentation(t.orders, t.customers, t.payments),
-        "overall_repeat_rate": repeat.overall_repeat_rate(t.orders, t.customers),
-        "repeat_rate_by_observation_window": repeat.repeat_rate_by_observation_window(
-            t.orders, t.customers, last_complete_month
-        ),
+        "repeat_rate_by_first_review": reviews.repeat_rate_by_first_review(resolved, None, t.reviews),
+        "geo_segmentation": segments.geo_segmentation(resolved, None, t.payments),
+        "overall_repeat_rate": repeat.overall_repeat_rate(resolved, None),
+        "repeat_rate_by_observation_window": repeat.repeat_rate_by_observation_window(resolved, None, last_complete_month),
         "funnel_value_at_risk": values.funnel_value_at_risk(t.orders, t.payments),
         "retention_matrix": cohorts.retention_matrix(retention),
     }
@@ -50,14 +51,7 @@ def growth_report(
     spark: SparkSession, source_dir: str, output_dir: str, last_complete_month: str | _dt.date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Run the report into ``output_dir``; return (result_name, row_count) per table."""
-    work_root(spark)
-    t = MarketTables.load(spark, source_dir)
-    results = growth_results(t, last_complete_month)
-    # The cohort cells feed two results; cut their lineage once so the
-    # order-customer join behind them runs a single time.
-    results["cohort_retention"] = results["cohort_retention"].checkpoint(eager=True)
-    results["retention_matrix"] = cohorts.retention_matrix(results["cohort_retention"])
-    run_id = publish(spark, output_dir, results)
+    run_id = publish(spark, output_dir, growth_results(MarketTables(spark, source_dir).as_parquet(), last_complete_month))
     counts = None
     for name in REPORT_TABLES:
         c = spark.read.parquet(run_path(output_dir, run_id, name)).agg(
