@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import date_lit, month_start, pct
+from orderlens.functions import date_lit, month_start, pct, row_digest
 from orderlens.operators.cohorts import DEFAULT_CUTOFF
 from orderlens.operators.people import PERSON, first_orders
 from orderlens.operators.repeat import fair_window, repeat_rate
@@ -110,8 +110,11 @@ def censoring_balance(
 
 
 def duplicate_review_audit(reviews: DataFrame) -> DataFrame:
-    """Orders reviewed, reviewed more than once, with disagreeing scores; reused review ids."""
-    rows = reviews.distinct()
+    """Orders reviewed, reviewed more than once, with disagreeing scores; reused review ids.
+
+    Rows are told apart by a digest, so the review texts stay out of the shuffle.
+    """
+    rows = reviews.select("order_id", "review_id", "review_score", row_digest(reviews.columns).alias("row")).distinct()
     per_order = rows.groupBy("order_id").agg(
         F.count("*").alias("n"),
         F.count("review_score").alias("scored"),
@@ -137,17 +140,23 @@ def duplicate_review_audit(reviews: DataFrame) -> DataFrame:
 
 def review_text_profile(reviews: DataFrame) -> DataFrame:
     """Message length, line breaks, padding and emoji per review score."""
-    rows = reviews.distinct()
     msg = F.col("review_comment_message")
-    n = F.char_length(msg)
+    rows = reviews.select(
+        "review_score",
+        row_digest(reviews.columns).alias("row"),
+        F.char_length(msg).alias("chars"),
+        msg.rlike("[\\r\\n]").alias("multiline"),
+        (msg.startswith(" ") | msg.endswith(" ")).alias("padded"),
+        msg.rlike("[\\x{1F300}-\\x{10FFFF}]").alias("with_emoji"),
+    ).distinct()
     return rows.groupBy("review_score").agg(
         F.count("*").alias("reviews"),
-        F.count(msg).alias("with_message"),
-        F.avg(n).alias("mean_chars"),
-        F.max(n).cast("int").alias("max_chars"),
-        F.count_if(msg.rlike("[\\r\\n]")).alias("multiline"),
-        F.count_if(msg.startswith(" ") | msg.endswith(" ")).alias("padded"),
-        F.count_if(msg.rlike("[\\x{1F300}-\\x{10FFFF}]")).alias("with_emoji"),
+        F.count("chars").alias("with_message"),
+        F.avg("chars").alias("mean_chars"),
+        F.max("chars").cast("int").alias("max_chars"),
+        F.count_if("multiline").alias("multiline"),
+        F.count_if("padded").alias("padded"),
+        F.count_if("with_emoji").alias("with_emoji"),
     ).orderBy(F.col("review_score").asc_nulls_last())
 
 
