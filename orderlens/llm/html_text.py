@@ -3,15 +3,22 @@
 The standard library's parser streams a page as events, which give one line
 for each block of text. Menus and lists of links have many tags for little
 text, articles few for much. The ratios are smoothed over neighbouring lines
-and split at a threshold. The container that holds the lines above it is the
-article, and all its blocks are kept, short ones too. Elements that are never
-part of an article are left out wherever they stand.
+and split at a threshold. An article element is the article; else the
+container that holds the lines above the threshold is, with all its blocks,
+short ones too. Elements that are never part of an article are left out
+wherever they stand.
+
+Pages are read as browsers read them: end tags may be missing where HTML lets
+authors omit them, and malformed markup is skipped. The work grows with the
+length of a page, whatever stands in it.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +41,8 @@ NAMES = frozenset(
 OTHERS = frozenset(
     "comment comments comment-list comments-area comments-section disqus disqus-thread related related-articles related-posts related-stories reply replies respond".split()
 )
+# Parts of class names that mark an element as something beside the article, unless it holds the page's heading or most of its text.
+SUSPECT = frozenset("comment comments disqus footer replies respond sidebar".split())
 # Only these can be the article; a list, table, quotation or code block is a part of one.
 CONTAINERS = frozenset("article body center div html main section".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -42,74 +51,162 @@ HELD = 0.8
 # Where a line stands: in content, in a marked element, in one that no article brings back, or in an article inside a marked element.
 CONTENT, MARKED, DROPPED, REGAINED = range(4)
 
+# Elements whose end tag may be missing: what a start tag ends, and the elements that it doesn't reach out of.
+CELL = frozenset("caption table td th".split())
+ENDS: dict[str, tuple[frozenset[str], frozenset[str]]] = {
+    "li": (frozenset(["li"]), CELL | {"menu", "ol", "ul"}),
+    "dt": (frozenset(["dd", "dt"]), CELL | {"dl"}),
+    "dd": (frozenset(["dd", "dt"]), CELL | {"dl"}),
+    "td": (frozenset(["td", "th"]), frozenset(["table"])),
+    "th": (frozenset(["td", "th"]), frozenset(["table"])),
+    "tr": (frozenset(["tr", "caption"]), frozenset(["table"])),
+    "option": (frozenset(["option"]), frozenset(["datalist", "select"])),
+} | dict.fromkeys(["tbody", "tfoot", "thead"], (frozenset(["caption", "tbody", "tfoot", "thead", "tr"]), frozenset(["table"])))
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre "
+    "search section table ul".split()
+)
+PARAGRAPH = frozenset(["p"]), CELL | {"button", "object"}
+
+
+class Element(NamedTuple):
+    """An open element: what its text counts as, its region, and what stands around it."""
+
+    tag: str
+    where: int
+    region: int
+    link: bool
+    heading: bool
+    article: bool
+    main: bool
+    regained: bool
+
 
 class Lines(HTMLParser):
     """Collects the text blocks of a page with their tags and the container that holds them."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Open elements: name, where its text stands, number of the region, and "a" or "h" inside a link or heading.
-        self.open: list[tuple[str, int, int, str]] = [("", CONTENT, 0, "")]
+        self.open = [Element("", CONTENT, 0, False, False, False, False, False)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of the open elements, by name
+        self.blocks = [0]  # places of those that aren't inline
         self.parents = [0]
         self.names = [""]
+        self.suspects: list[int] = []
         self.texts: list[str] = []
         self.tags: list[int] = []
         self.regions: list[int] = []
         self.linked: list[bool] = []
+        self.headings: list[bool] = []
         self.regained: list[bool] = []
         self.parts: list[str] = []
         self.seen = self.link_chars = 0
+        self.last_comment = -1  # where the last comment's end mark stands, once looked up
+
+    def past(self, i: int, end: int) -> int:
+        """``end``, or for markup at ``i`` that never ends, the place after the next bracket or the whole page."""
+        return end if end >= 0 else self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
+    def parse_starttag(self, i: int) -> int:
+        return self.past(i, super().parse_starttag(i))
+
+    def parse_endtag(self, i: int) -> int:
+        return self.past(i, super().parse_endtag(i))
+
+    def parse_pi(self, i: int) -> int:
+        return self.past(i, super().parse_pi(i))
+
+    def parse_html_declaration(self, i: int) -> int:
+        """What starts like a declaration ends at the next bracket."""
+        return self.past(i, self.parse_bogus_comment(i))
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment ends at its mark; without one, it counts as a declaration."""
+        if self.last_comment < 0:
+            self.last_comment = self.rawdata.rfind("-->") + 1
+        return super().parse_comment(i, report) if i < self.last_comment else self.parse_html_declaration(i)
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             self.texts.append(text)
             self.tags.append(self.seen)
-            self.regions.append(self.open[-1][2])
+            self.regions.append(self.open[-1].region)
             self.linked.append(2 * self.link_chars > len(text))
-            self.regained.append(any(where == REGAINED for _, where, _, _ in self.open))
+            self.headings.append(self.open[-1].heading)
+            self.regained.append(self.open[-1].regained)
         self.parts, self.seen, self.link_chars = [], self.seen if not text else 0, 0
 
-    def mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    def mark(self, tag: str, attrs: list[tuple[str, str | None]], names: set[str]) -> int:
         """What an element's own name and attributes say about its text."""
         for name, value in attrs:
             if name == "hidden" or (name == "aria-hidden" and value == "true"):
                 return CONTENT if tag in ("html", "body", "article", "main") else DROPPED
-        if tag in OUTSIDE or (tag == "header" and not any(name in ("article", "main") for name, _, _, _ in self.open)):
+        if tag in OUTSIDE or (tag == "header" and not (self.open[-1].article or self.open[-1].main)):
             return MARKED
         if tag in ("html", "body", "article", "main"):
             return CONTENT
-        names = {n for name, value in attrs if value and name in ("class", "id") for n in value.lower().replace("_", "-").split()}
         if not OTHERS.isdisjoint(names):
             return DROPPED
         if not NAMES.isdisjoint(names) or any(name == "role" and value and value.lower() in ROLES for name, value in attrs):
             return MARKED
         return CONTENT
 
-    def where(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    def where(self, tag: str, attrs: list[tuple[str, str | None]], names: set[str]) -> int:
         """Where an element's text stands, given the element around it."""
-        around = self.open[-1][1]
+        around = self.open[-1].where
         if around == DROPPED:
             return DROPPED
-        own = self.mark(tag, attrs)
+        own = self.mark(tag, attrs, names)
         if around == MARKED:
             return REGAINED if tag in ("article", "main") else max(own, MARKED)
-        if own == MARKED and any(name == "article" for name, _, _, _ in self.open):
+        if own == MARKED and self.open[-1].article:
             return DROPPED  # articles inside it are others than the one around it
         return own or around
 
+    def last(self, tags: frozenset[str]) -> int:
+        """The place of the innermost open element of these names, 0 for none."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def close_from(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
+            if self.blocks[-1] == len(self.open):
+                self.blocks.pop()
+
+    def close_omitted(self, tag: str) -> None:
+        """Close the elements whose end a start tag implies."""
+        for tags, border in ([PARAGRAPH] if tag in ENDS_PARAGRAPH else []) + ([ENDS[tag]] if tag in ENDS else []):
+            first = min((self.places[t][-1] for t in tags if self.places.get(t) and self.places[t][-1] > self.last(border - tags)), default=0)
+            if first:
+                self.close_from(first)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_line()
+            self.close_omitted(tag)
         self.seen += 1
         if tag in VOID:
             return
-        _, _, region, inside = self.open[-1]
-        if tag in CONTAINERS:
+        around = self.open[-1]
+        region = around.region
+        names = {n for name, value in attrs if value and name in ("class", "id") for n in value.lower().replace("_", "-").split()}
+        suspect = tag not in ("html", "body", "article", "main") and any(not SUSPECT.isdisjoint(n.split("-")) for n in names)
+        if tag in CONTAINERS or suspect:
             self.parents.append(region)
             self.names.append(tag)
             region = len(self.parents) - 1
-        self.open.append((tag, self.where(tag, attrs), region, inside or ("a" if tag == "a" else "h" if tag in HEADINGS else "")))
+        if suspect:
+            self.suspects.append(region)
+        where = self.where(tag, attrs, names)
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.blocks.append(len(self.open))
+        self.open.append(
+            Element(
+                tag, where, region, around.link or tag == "a", around.heading or tag == "h1", around.article or tag == "article", around.main or tag == "main", around.regained or where == REGAINED
+            )
+        )
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag in INLINE:
@@ -123,21 +220,40 @@ class Lines(HTMLParser):
         if tag not in INLINE:
             self.end_line()
         self.seen += 1
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
-            if tag in INLINE and self.open[i][0] not in INLINE:
-                break  # an inline end tag closes no block
+        # An inline end tag closes no block, and none but a table's own reaches out of a cell.
+        border = self.blocks[-1] if tag in INLINE else 0 if tag in CELL or tag in ("tr", "tbody", "tfoot", "thead", "body", "html") else self.last(CELL)
+        if (place := self.last(frozenset([tag]))) > border:
+            self.close_from(place)
 
     def handle_data(self, data: str) -> None:
-        _, where, _, inside = self.open[-1]
-        if where in (CONTENT, REGAINED):
+        around = self.open[-1]
+        if around.where in (CONTENT, REGAINED):
             self.parts.append(data)
-            if inside == "a":
+            if around.link:
                 self.link_chars += len(data)
 
 
+class Page(NamedTuple):
+    """The lines of a page as arrays, and its regions with their parents and names."""
+
+    lengths: np.ndarray
+    tags: np.ndarray
+    linked: np.ndarray
+    headings: np.ndarray
+    regions: np.ndarray
+    parents: list[int]
+    names: list[str]
+    suspects: list[int]
+
+    @property
+    def plain(self) -> np.ndarray:
+        """Lengths of the lines that aren't links."""
+        return self.lengths * ~self.linked
+
+    def only(self, chosen: np.ndarray) -> Page:
+        return self._replace(**{name: getattr(self, name)[chosen] for name in ("lengths", "tags", "linked", "headings", "regions")})
+
+
 def smoothed(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
     reach = int(3 * sigma)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
@@ -154,45 +270,103 @@ def within(values: np.ndarray, regions: np.ndarray, parents: list[int]) -> np.nd
     return held
 
 
-def article(lengths: np.ndarray, tags: np.ndarray, linked: np.ndarray, regions: np.ndarray, parents: list[int], names: list[str]) -> int:
-    """The region that is the whole article."""
+def inside(tops: set[int], parents: list[int]) -> np.ndarray:
+    """Which regions are among ``tops`` or inside one of them."""
+    found = np.zeros(len(parents), bool)
+    for region, parent in enumerate(parents):
+        found[region] = region in tops or (region > 0 and found[parent])
+    return found
+
+
+def beside(lines: Page) -> set[int]:
+    """The suspect regions that hold no article: text of the page's own stands before them, or its heading after.
+
+    Without a heading, they are those that hold no more than half of the text.
+    """
+    regions, parents = lines.regions, lines.parents
+    text, heading = within(lines.plain, regions, parents), within(lines.headings, regions, parents)
+    first = np.full(len(parents), len(regions))
+    np.minimum.at(first, regions, np.arange(len(regions)))
+    for region in range(len(parents) - 1, 0, -1):
+        first[parents[region]] = min(first[parents[region]], first[region])
+    if not heading[0]:
+        return {r for r in lines.suspects if 2 * text[r] <= text[0]}
+    own = (lines.plain > 0) & ~lines.headings & ~inside(set(lines.suspects), parents)[regions]
+    before = np.concatenate([[0], np.cumsum(own)])
+    start = int(lines.headings.argmax())
+    return {r for r in lines.suspects if not heading[r] and (first[r] < start or before[first[r]] > before[start])}
+
+
+def marked_article(lines: Page) -> int:
+    """The article or main element that is the page's article, 0 if none is.
+
+    Text after it never outweighs it. It isn't the page's article if it lacks
+    the heading and more text stands before it than in it, as before teasers.
+    """
+    regions, parents = lines.regions, lines.parents
+    text, heading = within(lines.plain, regions, parents), within(lines.headings, regions, parents)
+    for name in ("article", "main"):
+        nested = [False] * len(parents)
+        for region in range(1, len(parents)):
+            nested[region] = nested[parents[region]] or lines.names[parents[region]] == name
+        tops = [r for r, n in enumerate(lines.names) if n == name and not nested[r] and text[r]]
+        if tops:
+            best = max(tops, key=lambda r: (heading[r] > 0, text[r]))
+            own = inside({best}, parents)[regions]
+            if heading[best] or lines.plain[: own.argmax()].sum() <= text[best]:
+                return best
+    return 0
+
+
+def article(lines: Page) -> int:
+    """The region that is the whole article on a page without an element for it."""
+    lengths, tags, linked, regions, parents = lines.lengths, lines.tags, lines.linked, lines.regions, lines.parents
     ratios = smoothed(lengths / tags)
     threshold = min(ratios.std(), ratios.max())
     held = within(lengths * (ratios >= threshold), regions, parents)
     # The innermost region that still holds nearly all of the content shows where the article is, but may be a part of it.
     best = max(i for i in range(len(held)) if held[i] >= HELD * held[0])
-    around = [best]
-    while around[-1]:
-        around.append(parents[around[-1]])
-    for name in ("article", "main"):
-        if marked := [region for region in around if names[region] == name]:
-            return marked[-1]
-    # No element says where the article ends: it holds all lines of running text, and what stands around them up to the first menu.
+    outwards = [best]
+    while outwards[-1]:
+        outwards.append(parents[outwards[-1]])
+    # The article holds all lines of running text, and what stands around them up to the first menu.
     running = within((lengths / tags >= threshold) & ~linked, regions, parents)
     links = within(linked, regions, parents)
-    return next(r for r, outer in zip(around, [*around[1:], -1], strict=True) if running[r] == running[0] and (outer < 0 or links[outer] > links[r]))
+    return next(r for r, outer in zip(outwards, [*outwards[1:], -1], strict=True) if running[r] == running[0] and (outer < 0 or links[outer] > links[r]))
 
 
 def main_text(html: str) -> str:
-    """The article's blocks in page order, joined by single spaces; empty if there is no text."""
-    lines = Lines()
-    lines.feed(html)
-    lines.close()
-    lines.end_line()
-    lengths = np.array([len(t) for t in lines.texts], float)
-    linked, regained = np.array(lines.linked, bool), np.array(lines.regained, bool)
+    """The article's blocks in page order, joined by single spaces; empty if there is no text.
+
+    Malformed markup is read as browsers read it and raises no error, and
+    pages of any length are read whole.
+    """
+    found = Lines()
+    found.feed(html)
+    found.close()
+    found.end_line()
+    bools = lambda values: np.array(values, bool)
+    page = Page(
+        np.array([len(t) for t in found.texts], float),
+        np.maximum(np.array(found.tags, float), 1),
+        bools(found.linked),
+        bools(found.headings),
+        np.array(found.regions, int),
+        found.parents,
+        found.names,
+        found.suspects,
+    )
     # An article inside a marked element is the page's own if it outweighs the text outside such elements.
-    plain = lengths * ~linked
-    chosen = np.flatnonzero(~regained | (plain[regained].sum() > plain[~regained].sum()))
-    if not len(chosen):
+    regained = bools(found.regained)
+    kept = np.flatnonzero(~regained | (page.plain[regained].sum() > page.plain[~regained].sum()))
+    if len(kept) and page.suspects:
+        apart = beside(page.only(kept))
+        kept = kept[~inside(apart, page.parents)[page.regions[kept]]]
+    if not len(kept):
         return ""
-    regions = np.array(lines.regions)[chosen]
-    best = article(lengths[chosen], np.maximum(np.array(lines.tags)[chosen], 1), linked[chosen], regions, lines.parents, lines.names)
-    inside = [False] * len(lines.parents)
-    inside[best] = True
-    for region in range(best + 1, len(inside)):
-        inside[region] = inside[lines.parents[region]]
-    return " ".join(lines.texts[i] for i, region in zip(chosen, regions, strict=True) if inside[region])
+    chosen = page.only(kept)
+    own = inside({marked_article(chosen) or article(chosen)}, page.parents)[chosen.regions]
+    return " ".join(found.texts[i] for i in kept[own])
 
 
 def extract(html: Column) -> Column:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -119,3 +120,45 @@ def test_a_marked_container_keeps_the_article_inside(mark):
 def test_comments_and_teasers_are_no_article():
     others = f"<div class=comments><article>{LONG * 3}</article></div><aside><article>A teaser</article></aside>"
     assert html_text.main_text(f"<body>{MENU}<div><h1>Title</h1><p>{LONG}</p></div>{others}</body>") == f"Title {LONG.strip()}"
+
+
+COMMENT = "A reader has a great deal to say about this and says it at length. " * 40
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<div><h1>Title</h1><p class=ad>Buy<p>{LONG}</div>",
+        f"<div><h1>Title</h1><ul><li class=share>Share<li>{LONG}</ul></div>",
+        f"<div><h1>Title</h1><table><tr><td class=menu>Menu<td>{LONG}</table></div>",
+        f"<div><h1>Title</h1><dl><dt class=promo>Offer<dd>{LONG}</dl></div>",
+        f"<article><h1>Title</h1><p>{LONG}</article><div id=respond-wrap>{COMMENT}</div>",
+        f"<article><h1>Title</h1><p>{LONG}</article><div class=anything>{COMMENT}</div><div class=bottom>{COMMENT}</div>",
+        f"<main><article><h1>Title</h1><p>{LONG}</article><div>{COMMENT}</div></main>",
+        f"<div><h1>Title</h1><p>{LONG}</div><div class=user-comments>{COMMENT}</div>",
+        f"<div><h1>Title</h1><p>{LONG}</div><div class=footer-wrap>Words about the site and its owners.</div>",
+        f"<div class=page-comments-open><h1>Title</h1><p>{LONG}</div>",
+    ],
+)
+def test_omitted_end_tags_lose_nothing_and_other_text_stays_out(body):
+    assert html_text.main_text(f"<body>{MENU}{body}") == f"Title {LONG.strip()}"
+
+
+@pytest.mark.parametrize("mark", ["<![foo]>", "<![ x", "<![CDATA[ x", "<!", "<!--", "<!-- ad ", "<?", "<a b='", "&#99999999;", "<!DOCTYPE [ <!ENTITY x"])
+def test_malformed_pages_raise_no_error(mark):
+    assert "three" in html_text.main_text(f"<p>one {mark} <p>two</p><p>three</p>")
+    assert html_text.main_text(f"<p>one{mark}").startswith("one")
+
+
+def test_random_markup_raises_no_error():
+    parts = "< <! [ ] -- > </p> <p> <li> <td> <table> </table> <b> </b> <article> </div> text &# x ; <script> <h1> ' \" = / <textarea> \0".split(" ")
+    rng = random.Random(1)
+    for _ in range(3000):
+        html_text.main_text("".join(rng.choice(parts) for _ in range(rng.randrange(40))))
+
+
+@pytest.mark.parametrize("part", ["<p>a", "<b>a", "<div class=comments>a", "<i>x</b>", "</p>a", "<td>a", "<article>a", "<!--", "<![", "<a b='", "</a "])
+def test_time_grows_with_the_length_of_a_page(part):
+    start = time.process_time()
+    html_text.main_text(part * 20_000)
+    assert time.process_time() - start < 3
