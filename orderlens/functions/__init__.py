@@ -5,6 +5,7 @@ from orderlens.functions.expressions import (
     days_between,
     hours_between,
     is_key,
+    let,
     micros_between,
     money_mean,
     month_start,
@@ -23,6 +24,7 @@ __all__ = [
     "days_between",
     "hours_between",
     "is_key",
+    "let",
     "micros_between",
     "money_mean",
     "month_start",

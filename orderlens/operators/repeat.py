@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import date_lit, month_start, months_from, pct, round_ratio
+from orderlens.functions import date_lit, let, month_start, months_from, pct, round_ratio
 from orderlens.operators.cohorts import DEFAULT_CUTOFF
 from orderlens.operators.people import PERSON, TS, customer_orders, first_two_orders, person_order_stats
 
@@ -217,11 +217,14 @@ def two_proportion_test(n1, r1, n2, r2) -> dict:
 
 
 def erfc(x) -> F.Column:
-    """Complementary error function for x >= 0 (Numerical Recipes erfcc, |error| < 1.2e-7)."""
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * x)
-    # Chebyshev-fitted coefficients of the erfcc approximation, highest last.
-    coeffs = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806, 0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
-    poly = F.lit(coeffs[-1])
-    for c in reversed(coeffs[:-1]):
-        poly = poly * t + F.lit(c)
-    return t * F.exp(-x * x + poly)
+    """Complementary error function for x >= 0, to 14 places.
+
+    Below 2 the series of positive terms exp(-x*x) * (2x)^(2n+1) * n! / (2n+1)! is summed,
+    above it the continued fraction is computed from its 60th level.
+    """
+    count = F.sequence(F.lit(1), F.lit(60))
+    start = F.struct(x.alias("term"), x.alias("sum"))
+    grow = lambda done, n: let(done["term"] * 2 * x * x / (2 * n + 1), lambda term: F.struct(term.alias("term"), (done["sum"] + term).alias("sum")))
+    near = 1 - 2 / math.sqrt(math.pi) * F.exp(-x * x) * F.aggregate(count, start, grow, lambda done: done["sum"])
+    far = F.exp(-x * x) / math.sqrt(math.pi) / F.aggregate(F.reverse(count), x, lambda done, n: x + n / 2 / done)
+    return F.when(x < 2, near).otherwise(far)

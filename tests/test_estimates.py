@@ -88,5 +88,13 @@ def test_gap_significance_matches_direct_formula(t):
     z = (r2 / n2 - r1 / n1) / math.sqrt(p * (1 - p) * (1 / n1 + 1 / n2))
     assert got["gap_pp"] == pytest.approx(100 * (r2 / n2 - r1 / n1), abs=1e-9)
     assert got["z"] == pytest.approx(z, rel=1e-9)
-    assert got["p_value"] == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), abs=1e-6)
+    assert got["p_value"] == pytest.approx(math.erfc(abs(z) / math.sqrt(2)), rel=1e-9)
     assert got["significant"] == (got["p_value"] < 0.05)
+
+
+def test_error_function(spark):
+    from orderlens.operators.repeat import erfc
+
+    values = [i / 20 for i in range(140)]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", erfc(F.col("x")).alias("y")).collect()
+    assert all(r.y == pytest.approx(math.erfc(r.x), rel=1e-10) for r in rows)
