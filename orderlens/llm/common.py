@@ -8,16 +8,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions import let
 from orderlens.sources.sinks import work_root
 
 # Words are runs of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
+__all__ = ["LONG", "Memo", "SPACE", "WORD", "free_name", "import_on_workers", "let", "row_key", "saved", "saved_compact", "text_of", "words_of"]
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, also where ``body`` uses it inside a lambda."""
-    return F.element_at(F.transform(F.array(value), body), 1)
+LONG = 100  # characters of an argument
 
 
 def text_of(column: str = "text") -> Column:
@@ -34,6 +34,14 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*columns)
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, longer if ``frame`` has such a column; Spark takes names for equal that differ in case."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def import_on_workers(spark: SparkSession) -> None:
     """Let Python workers import this package from the folder the driver imported it from.
 
@@ -47,13 +55,15 @@ def import_on_workers(spark: SparkSession) -> None:
 
 
 class Memo(dict):
-    """Results by argument, dropped as a whole when ``size`` are held, so memory stays bounded."""
+    """Results by argument, dropped as a whole when ``size`` are held; those of long arguments aren't kept, so memory stays bounded."""
 
     def __init__(self, function: Callable, size: int = 1_000_000):
         super().__init__()
         self.function, self.size = function, size
 
     def __missing__(self, key):
+        if isinstance(key, (str, bytes)) and len(key) > LONG:
+            return self.function(key)
         if len(self) >= self.size:
             self.clear()
         value = self[key] = self.function(key)

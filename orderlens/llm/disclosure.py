@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import spans
-from .common import row_key, saved, text_of
+from .common import free_name, row_key, saved, text_of
 
 KINDS = ("email", "ip", "card", "phone")
 # Possessive repeats and a start that is no middle of a run keep long runs of characters linear.
@@ -64,9 +64,9 @@ def terms(text: Column) -> Column:
 
 
 def beside_identifiers(documents: DataFrame) -> DataFrame:
-    """One row for each identifier of a document: key, entity, and the terms beside it."""
+    """One row for each identifier of a document: row, key, entity, and the terms beside it."""
     # An outer explode keeps Spark from searching the texts once more to leave out empty arrays.
-    each = documents.select(row_key("doc_id", "text").alias("key"), "text", F.explode_outer(identifiers(text_of())).alias("s")).filter("s is not null")
+    each = documents.select(F.monotonically_increasing_id().alias("row"), row_key("doc_id", "text").alias("key"), "text", F.explode_outer(identifiers(text_of())).alias("s")).filter("s is not null")
     s = F.col("s")
     # One code point more than the context shows whether its border cuts a word; such a word is left out.
     before = F.substring(F.col("text"), F.greatest(s["start"] - REACH - 1, F.lit(0)) + 1, F.least(s["start"], F.lit(REACH + 1)))
@@ -74,18 +74,18 @@ def beside_identifiers(documents: DataFrame) -> DataFrame:
     after = F.substring(F.col("text"), s["end"] + 1, F.lit(REACH + 1))
     after = F.when(F.length(after) > REACH, F.regexp_replace(after, r"(?<!\S)\S*+$", "")).otherwise(after)
     entity = F.concat_ws(":", s["kind"], F.lower(s["value"]))
-    return each.select("key", entity.alias("entity"), terms(F.concat_ws(" ", before, after)).alias("terms"))
+    return each.select("row", "key", entity.alias("entity"), terms(F.concat_ws(" ", before, after)).alias("terms"))
 
 
 def revealing_terms(documents: DataFrame, beside: DataFrame, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
     """Pairs of entity and term with ``disclosed``, the share of the entity's information that the term supplies.
 
-    Counts are numbers of documents, over all of ``documents``. A pair needs
+    Counts are numbers of rows, over all of ``documents``. A pair needs
     ``min_contexts`` different contexts, so copies of one text prove nothing.
     """
-    each = beside.select("key", "entity", F.hash("terms").alias("context"), F.explode("terms").alias("term"))
-    pairs = each.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("key").alias("both")).filter(F.col("contexts") >= min_contexts)
-    entities = beside.groupBy("entity").agg(F.count_distinct("key").alias("with_entity"))
+    each = beside.select("row", "entity", F.hash("terms").alias("context"), F.explode("terms").alias("term"))
+    pairs = each.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row").alias("both")).filter(F.col("contexts") >= min_contexts)
+    entities = beside.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
     # Only terms of ``pairs`` are looked up here, so other words needn't be told from terms.
     with_term = documents.select(F.explode_outer(bare_words(text_of())).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     total = documents.agg(F.count("*").alias("total"))
@@ -119,12 +119,7 @@ def scanned(documents: DataFrame, generalise_at: float = GENERALISE_AT, remove_a
     listed = lambda keep: F.array_join(F.sort_array(F.collect_list(F.when(keep, F.concat(F.lit(r"\Q"), "term", F.lit(r"\E")))), asc=False), "|")
     removed = F.col("disclosed") >= remove_at
     own = own.groupBy("key").agg(listed(~removed).alias("generalise"), listed(removed).alias("remove"))
-    taken = set(documents.columns)
-    names = {}
-    for name in ("key", "generalise", "remove"):
-        names[name] = name
-        while names[name] in taken:
-            names[name] += "_"
+    names = {name: free_name(documents, name) for name in ("key", "generalise", "remove")}
     own = own.select(*(F.col(a).alias(b) for a, b in names.items()))
     text = text_of()
     word = lambda c: F.when(F.coalesce(F.col(c), F.lit("")) == "", spans.NOTHING).otherwise(F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}@._%+-])(?:"), F.col(c), F.lit(r")(?![\p{L}\p{M}\p{N}@])")))
@@ -138,9 +133,7 @@ def sanitised(documents: DataFrame, **thresholds: float) -> DataFrame:
 
     A null text stays null. ``n_chars`` is counted anew where it is a column.
     """
-    name = "spans_to_mask"
-    while name in documents.columns:
-        name += "_"
+    name = free_name(documents, "spans_to_mask")
     mask = lambda s: F.when(s["kind"] == "remove", "").when(s["kind"] == "generalise", "[TERM]").otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
     found = scanned(documents, into=name, **thresholds)
     text = F.when(F.size(name) > 0, spans.replaced(F.col("text"), spans.by_start(F.col(name), (*KINDS, "generalise", "remove")), mask)).otherwise(F.col("text"))

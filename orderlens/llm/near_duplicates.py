@@ -23,12 +23,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import Memo, import_on_workers, row_key, saved, saved_compact
+from .common import Memo, free_name, import_on_workers, row_key, saved, saved_compact
 from .components import components
 
 BANDS, ROWS = 40, 6
 SKETCH_BITS = 512
-MARGIN = 0.12  # below the threshold, in similarity, at which an estimate rules a pair out: over four standard deviations
+MARGIN = 0.15  # below the threshold, in similarity, at which an estimate rules a pair out: over four and a half standard deviations, so that bands miss more
 SEATS = 256  # documents of a group, and visitors, that one comparison step holds
 
 _random = np.random.default_rng(20)
@@ -235,7 +235,9 @@ def marked(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     grouped = components(links(documents, classes, shingle_words, percent))
     labelled = classes.select("id", "same", "least").join(grouped.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    of_class = labelled.join(smallest, "component").select("same", "component_id")
+    # Compared as text, the key has a shuffle of its own on both sides, in which Spark can split a component of very many classes.
+    of_class = labelled.withColumn("component", F.col("component").cast("string")).join(smallest.withColumn("component", F.col("component").cast("string")), "component")
+    of_class = of_class.select("same", "component_id")
     result = signed.select("key", "doc_id", "n_shingles", "same").join(of_class, "same", "left")
     component = F.when(F.col("same").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return result.select("key", "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
@@ -244,8 +246,6 @@ def marked(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 def deduplicated(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near copies, with its columns unchanged; repeated rows are kept once."""
     kept = marked(documents, shingle_words, percent).filter("kept").select("key").distinct()
-    name = "content_key"
-    while name in documents.columns:
-        name += "_"
+    name = free_name(documents, "content_key")
     once = documents.withColumn(name, row_key("doc_id", "text")).join(kept.withColumnRenamed("key", name), name, "left_semi")
     return once.dropDuplicates([name]).select(*documents.columns)

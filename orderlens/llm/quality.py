@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import let, text_of, words_of
+from .common import free_name, let, text_of, words_of
 
 WINDOW = 8
 
@@ -134,7 +134,5 @@ def judged(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "t
 
 def keep_good(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that meet every rule, with their columns unchanged."""
-    name = "quality_of_text"
-    while name in documents.columns:
-        name += "_"
+    name = free_name(documents, "quality_of_text")
     return judged(documents, rules, into=name).filter(F.col(name)["kept"]).drop(name)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import spans
-from .common import let, saved, text_of
+from .common import free_name, let, saved, text_of
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]++)"""
@@ -109,7 +109,10 @@ def labelled_samples(documents: DataFrame, size: int = SAMPLE) -> DataFrame:
     value = F.when(F.col("s")["kind"] == "assign", F.regexp_extract(F.col("s")["value"], ASSIGN, 2)).otherwise(F.col("s")["value"])
     known = known.select(value.alias("value")).orderBy(F.xxhash64("value")).limit(size // 2)
     digests = documents.sparkSession.range(size // 2).select(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))).alias("value"))
-    chosen = documents.select(text.alias("text"), F.xxhash64("text").alias("h")).orderBy("h").limit(size // 20)
+    # Texts are chosen by their hash alone; only those chosen are fetched, each once.
+    hashed = documents.select(text.alias("text")).withColumn("h", F.xxhash64("text"))
+    last = hashed.select("h").distinct().orderBy("h").limit(size // 20).agg(F.max("h").alias("last"))
+    chosen = hashed.join(F.broadcast(last), F.col("h") <= F.col("last")).groupBy("h").agg(F.first("text").alias("text"))
     words = chosen.select("h", F.explode(F.regexp_extract_all("text", F.lit(rf"(?<!{INSIDE})(?:[A-Za-z/_-]{{6,}}+|[0-9/_=-]{{6,}}+)(?!{INSIDE})"), F.lit(0))).alias("value"))
     # A word that other texts hold too is no key that the patterns missed.
     words = words.groupBy("value").agg(F.count_distinct("h").alias("texts"), F.count("*").cast("int").alias("n")).filter("texts > 1").select(F.explode(F.array_repeat("value", F.col("n"))).alias("value"))
@@ -123,23 +126,19 @@ def scanned(documents: DataFrame, samples: DataFrame | None = None, into: str =
     the fixed patterns' matches. Null and empty texts have no spans.
     """
     model = model_of(labelled_samples(documents) if samples is None else samples)
-    name = "random_model"
-    while name in documents.columns:
-        name += "_"
-    text = text_of()
-
-    def with_random(known: Column) -> Column:
-        strings = F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
-        random = F.filter(strings, lambda v: total_bits(v, F.col(name)["bits"]) >= F.col(name)["enough"])
-        # Only the few random strings are located, not all that were scored.
-        either = lambda found: F.array_join(F.transform(found, lambda v: F.concat(F.lit(r"\Q"), v, F.lit(r"\E"))), "|")
-        pattern = let(random, lambda found: F.when(F.size(found) == 0, spans.NOTHING).otherwise(F.concat(F.lit(f"(?<!{INSIDE})(?:"), either(found), F.lit(f")(?!{INSIDE})"))))
-        likely = let(pattern, lambda p: spans.find(text, "random", p))
-        outside = F.filter(likely, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-        return spans.by_start(F.concat(known, outside), (*KINDS, "random"))
-
+    model_name, pattern_name = free_name(documents, "random_model"), free_name(documents, "random_pattern")
+    text, bits = text_of(), F.col(model_name)["bits"]
+    strings = F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
+    random = F.filter(strings, lambda v: total_bits(v, bits) >= F.col(model_name)["enough"])
+    # Only the few random strings are located, not all that were scored.
+    either = lambda found: F.array_join(F.transform(found, lambda v: F.concat(F.lit(r"\Q"), v, F.lit(r"\E"))), "|")
+    pattern = let(random, lambda found: F.when(F.size(found) == 0, spans.NOTHING).otherwise(F.concat(F.lit(f"(?<!{INSIDE})(?:"), either(found), F.lit(f")(?!{INSIDE})"))))
     # The model is one row of a few thousand numbers, whatever the corpus.
-    return documents.crossJoin(F.broadcast(model.select(F.struct("bits", "enough").alias(name)))).withColumn(into, let(known_secrets(text), with_random)).drop(name)
+    found = documents.crossJoin(F.broadcast(model.select(F.struct("bits", "enough").alias(model_name)))).withColumn(pattern_name, pattern)
+    # Step by step, as Spark's analysis of nested functions is limited in depth.
+    found = found.withColumn(into, F.concat(known_secrets(text), spans.find(text, "random", F.col(pattern_name))))
+    found = found.withColumn(into, spans.by_start(F.col(into), (*KINDS, "random"))).withColumn(into, spans.apart(F.col(into), KINDS))
+    return found.drop(model_name, pattern_name)
 
 
 def masked(documents: DataFrame, found: str = "secrets") -> DataFrame:
