@@ -21,16 +21,13 @@ from orderlens.sources.sinks import job_folder, publish, read_published
 from orderlens.sources.tables import MarketTables
 
 
-def customer_profiles(
-    orders: DataFrame, customers: DataFrame, reviews: DataFrame, last_complete_month: str | _dt.date = DEFAULT_CUTOFF
-) -> DataFrame:
-    """Per person: first order, cohort, lifetime orders, first region and first-order review."""
+def first_order_profiles(orders: DataFrame, customers: DataFrame | None, last_complete_month: str | _dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """Per person: first order, cohort, lifetime orders, first region and months observed."""
     co = customer_orders(orders, customers, "order_id", TS).where(F.col(TS).isNotNull())
     per = co.groupBy(PERSON).agg(
         F.min(F.struct(F.col(TS).alias("ts"), F.col("order_id").alias("oid"), F.col("customer_state").alias("st"))).alias("f"),
         F.count_distinct("order_id").alias("total_orders"),
     )
-    rv = latest_reviews(reviews).withColumnRenamed("order_id", "first_order_id")
     people = per.select(
         PERSON,
         F.col("f.oid").alias("first_order_id"),
@@ -39,7 +36,15 @@ def customer_profiles(
         "total_orders",
         F.col("f.st").alias("first_state"),
     )
-    return people.join(rv, "first_order_id", "left").select(
+    return people.withColumns({"is_repeat": F.col("total_orders") > 1, "observed_months": months_from("cohort_month", date_lit(last_complete_month))})
+
+
+def customer_profiles(
+    orders: DataFrame, customers: DataFrame | None, reviews: DataFrame, last_complete_month: str | _dt.date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Per person: first order, cohort, lifetime orders, first region and first-order review."""
+    rv = latest_reviews(reviews).withColumnRenamed("order_id", "first_order_id")
+    return first_order_profiles(orders, customers, last_complete_month).join(rv, "first_order_id", "left").select(
         PERSON,
         "first_order_id",
         "first_purchase_at",
@@ -47,8 +52,8 @@ def customer_profiles(
         "total_orders",
         "first_state",
         F.col("review_score").alias("first_review_score"),
-        (F.col("total_orders") > 1).alias("is_repeat"),
-        months_from("cohort_month", date_lit(last_complete_month)).alias("observed_months"),
+        "is_repeat",
+        "observed_months",
     )
 
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from orderlens import oracles
-from orderlens.plans import jobs
+from orderlens.plans import jobs, studies
 from tests.compare import duck_rows, same_rows
 from tests.conftest import data_root
 
@@ -20,7 +20,7 @@ def test_query_matches_sql(spark, name, folder):
     path = os.path.join(data_root(), folder)
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} extracts")
-    df = getattr(jobs, name)(spark, path)
+    df = getattr(jobs if hasattr(jobs, name) else studies, name)(spark, path)
     cols, expected = duck_rows(SQL[name], path)
     assert df.columns == cols
     got = [tuple(r) for r in df.collect()]
