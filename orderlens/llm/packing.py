@@ -145,8 +145,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 2, size:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             docs = batch.column("doc_id").to_pylist()
+            encoded = tokens.encode([t or "" for t in texts])
             for i in range(0, len(texts), 1024):
-                for name, data in zip(docs[i : i + 1024], tokens.encode([t or "" for t in texts[i : i + 1024]]), strict=True):
+                for name, data in zip(docs[i : i + 1024], encoded[i : i + 1024], strict=True):
                     pieces.append((len(ids), 0, len(data) // 4 + 1))
                     names.append(name)
                     ids.append(data + end)
