@@ -18,18 +18,22 @@ from orderlens.sources.sinks import job_folder, new_run_id
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Documents that meet every rule; null and empty texts don't. Repeated rows stay or go together."""
     return quality.keep_good(docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """One document of each group of near copies, that with the smallest doc_id; repeated rows are kept once."""
     return near_duplicates.deduplicated(docs, shingle_words=5, percent=80)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """All documents, with identifiers and revealing terms masked in ``text``; a null text stays null."""
     return disclosure.sanitised(docs)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """The pieces of training sequences that the documents' token ids make; a null or empty text has its end token alone."""
     return packing.pack_documents(docs, bpe.tokenizer_path("word_bpe_49k.json"))
 
 
@@ -42,7 +46,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each stage's result stays in a folder of the run, under the session's shared one."""
+    """Apply all stages to ``documents``; each stage's result stays in a folder of the run, under the session's shared one.
+
+    Every stage but the last keeps all columns of ``documents``, also extra
+    ones whatever their names. Documents without words fall to the quality
+    rules. An empty table gives no sequences.
+    """
     import_on_workers(spark)
     folder = os.path.join(job_folder(spark, "corpus"), new_run_id())
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
