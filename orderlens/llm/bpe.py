@@ -3,8 +3,9 @@
 Every prefix of a word has one BPE encoding, and that encoding has one last
 token. A token may follow another only if merging their joined bytes gives the
 two back, and a sequence is the encoding of its bytes exactly when all its
-neighbours may stand together. So one pass over the vocabulary matches of a
-word stores each prefix's last token, and the back-pointers spell the ids.
+neighbours may stand together. So one pass over a word's vocabulary
+matches, which a suffix automaton lists, stores each prefix's last token, and
+the back-pointers spell the ids.
 
 Ids equal those of the ``tokenizers`` library for the same file, special
 tokens in the text included.
@@ -20,7 +21,6 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -28,6 +28,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .common import Memo
+from .suffix_automaton import SuffixAutomaton
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NEVER = 1 << 40
@@ -62,10 +63,7 @@ class ByteBpe:
             self.rank[pair] = rank
             parts.setdefault(vocab[a + b], pair)
         self.parts = parts
-        self.matcher = ahocorasick.Automaton()
-        for token, i in vocab.items():
-            self.matcher.add_word(self.pieces[i].decode("latin-1"), (i, len(token)))
-        self.matcher.make_automaton()
+        self.matcher = SuffixAutomaton({self.pieces[i]: i for i in vocab.values()})
         self.left_edges = Memo(lambda token: self.edges(token, 0))
         self.right_edges = Memo(lambda token: self.edges(token, 1))
         self.together = Memo(self.may_follow, 2_000_000)
@@ -90,12 +88,11 @@ class ByteBpe:
         return True
 
     def encode_word(self, word: str) -> bytes:
-        data = word.encode("utf-8", "surrogatepass").decode("latin-1")
+        data = word.encode("utf-8", "surrogatepass")
         tokens = [-1] * (len(data) + 1)  # the last token of each prefix
         starts = [0] * (len(data) + 1)  # and where it starts
         together = self.together
-        for end, (token, length) in self.matcher.iter(data):
-            end += 1
+        for end, length, token in self.matcher.matches(data):
             if tokens[end] < 0:
                 start = end - length
                 if not start or ((before := tokens[start]) >= 0 and together[before << 32 | token]):
