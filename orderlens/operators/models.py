@@ -9,7 +9,6 @@ coefficients and cluster centres are ever small.
 from __future__ import annotations
 
 import datetime as _dt
-import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -31,6 +30,7 @@ from orderlens.functions import date_lit, month_start, months_from, normalize_st
 from orderlens.operators.people import PERSON, TS, customer_dim, customer_orders, first_two_orders
 from orderlens.operators.reviews import latest_reviews
 from orderlens.plans.ingest import merged_orders_keep_untimed
+from orderlens.sources.sinks import saved
 
 # ---------------------------------------------------------------- repeat propensity
 
@@ -89,19 +89,13 @@ def first_order_features(orders: DataFrame, customers: DataFrame, payments: Data
 
 # Prior weight (in people) that pulls a small region's repeat rate toward the overall rate.
 REGION_PRIOR = 50
-# Candidate feature sets, simplest first. Each is scored on a validation
-# window at the end of the training period; a richer set replaces a simpler
-# one only if it gains more than MIN_AUC_GAIN there.
-FEATURE_SETS = (
-    ("region_rate",),
-    ("region_rate", "score", "no_score"),
-    ("region_rate", "log_value", "score", "no_score", "delay_days", "not_delivered"),
-)
-MIN_AUC_GAIN = 0.01
-VALIDATION_FROM = "2022-08-01"
+# What is known of a first order. By default only the region's repeat rate is
+# used: the other facts told nothing of repeat purchase in months held out.
+FACTS = ("region_rate", "log_value", "no_value", "score", "no_score", "delay_days", "not_delivered")
+FEATURES = FACTS[:1]
 
 
-def repeat_propensity_pipeline(features=FEATURE_SETS[-1]) -> Pipeline:
+def repeat_propensity_pipeline(features: tuple[str, ...] = FEATURES) -> Pipeline:
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=list(features), outputCol="numeric"),
@@ -157,41 +151,8 @@ class RepeatPropensityModel:
         self.rates.write.parquet(f"{path}/region_rates")
 
 
-def _auc(model: PipelineModel, rows: DataFrame) -> float:
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
-    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(model.transform(rows))
-
-
-def select_features(train: DataFrame) -> tuple[str, ...]:
-    """Pick a feature set on the last months of the training period (time-ordered validation)."""
-    cut = F.lit(VALIDATION_FROM).cast("timestamp_ntz")
-    early = train.where(F.col("first_purchase_at") < cut)
-    late = train.where(F.col("first_purchase_at") >= cut)
-    rates = region_rates(early)
-    fit_rows = with_region_rate(early, rates, early)
-    val_rows = with_region_rate(late, rates, early)
-    counts = val_rows.agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")).first()
-    pos, neg = counts["pos"], counts["neg"]
-    if not pos or not neg:
-        return FEATURE_SETS[0]
-    # Standard error of an AUC near 0.5 (Hanley and McNeil); a richer set
-    # must beat the simpler one by two of them to count as a real gain.
-    se = math.sqrt((pos + neg + 1) / (12.0 * pos * neg))
-    min_gain = max(MIN_AUC_GAIN, 2 * se)
-    best, best_auc = FEATURE_SETS[0], None
-    for features in FEATURE_SETS:
-        auc = _auc(repeat_propensity_pipeline(features).fit(fit_rows), val_rows)
-        if best_auc is None:
-            best_auc = auc
-        elif auc > best_auc + min_gain:
-            best, best_auc = features, auc
-    return best
-
-
-def fit_repeat_propensity(train: DataFrame) -> RepeatPropensityModel:
-    train = train.persist()
-    features = select_features(train)
+def fit_repeat_propensity(train: DataFrame, features: tuple[str, ...] = FEATURES) -> RepeatPropensityModel:
+    """Fit on ``features``, any of ``FACTS``; several passes read ``train``, so pass rows that are stored."""
     rates = region_rates(train)
     pipeline = repeat_propensity_pipeline(features).fit(with_region_rate(train, rates, train))
     return RepeatPropensityModel(rates, train, pipeline, features)
@@ -286,7 +247,7 @@ def rfm_pipeline(k: int = 4, seed: int = 17) -> Pipeline:
 
 def rfm_kmeans_segments(orders: DataFrame, customers: DataFrame, payments: DataFrame, k: int = 4) -> DataFrame:
     """Assign every person to one of k RFM segments by k-means on log-scaled, standardized RFM."""
-    rfm = rfm_table(orders, customers, payments)
+    rfm = saved(rfm_table(orders, customers, payments))  # read by each pass of k-means
     model = rfm_pipeline(k).fit(rfm)
     return model.transform(rfm).select(PERSON, "recency_days", "frequency", "monetary", F.col("segment").cast("int"))
 

@@ -381,9 +381,10 @@ def _model_path(spark: SparkSession, job: str) -> str:
 def repeat_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on people first seen before 2022-11, save the model, score the 2022-11..2023-01 holdout."""
     from orderlens.operators import models
+    from orderlens.sources.sinks import saved
 
     t = _t(spark, source_dir)
-    feats = models.first_order_features(t.orders, t.customers, t.payments, t.reviews)
+    feats = saved(models.first_order_features(t.orders, t.customers, t.payments, t.reviews))
     train, holdout = models.repeat_propensity_split(feats)
     model = models.fit_repeat_propensity(train)
     model.save(_model_path(spark, "repeat_propensity_model"))

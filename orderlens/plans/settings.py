@@ -10,27 +10,34 @@ executor memory at any scale.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import SparkSession
 
 MiB = 1024 * 1024
-# Target bytes per shuffle partition before adaptive coalescing.
-SHUFFLE_PARTITION_BYTES = 128 * MiB
+# Most bytes that a shuffle partition starts with. Every task writes a block for
+# each partition, so a large run can't afford small ones.
+SHUFFLE_PARTITION_BYTES = 512 * MiB
+# Adaptive execution merges partitions up to this size and splits skewed ones to it.
+ADVISORY_PARTITION_BYTES = 128 * MiB
+# The largest shuffle of an analysis as a share of the Parquet input; 0.55 measured for first orders, less for others.
+SHUFFLED_SHARE = 0.6
 # Target bytes per file split when scanning Parquet.
 FILE_SPLIT_BYTES = 256 * MiB
 
 
-def recommended_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+def recommended_conf(input_bytes: int, total_cores: int, shuffled_share: float = SHUFFLED_SHARE) -> dict[str, str]:
     """Settings for a run over ``input_bytes`` of Parquet on ``total_cores`` task slots.
 
-    Shuffle partitions start at the larger of the input over 128 MiB and
-    three waves of tasks, so no partition has to hold more than its share;
-    adaptive execution then merges the ones that turn out small.
+    Shuffle partitions are sized by what the largest shuffle writes,
+    ``shuffled_share`` of the input: at most 512 MiB each, and three waves of
+    tasks at least. Adaptive execution then merges those that turn out small.
     """
-    partitions = max(-(-input_bytes // SHUFFLE_PARTITION_BYTES), 3 * total_cores, 1)
+    partitions = max(ceil(input_bytes * shuffled_share / SHUFFLE_PARTITION_BYTES), 3 * total_cores, 1)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(FILE_SPLIT_BYTES),

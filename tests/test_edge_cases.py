@@ -251,7 +251,7 @@ def test_recommended_settings_scale_with_input(spark):
     small = settings.recommended_conf(10 * 1024 * 1024, 8)
     big = settings.recommended_conf(100 * 1024**4, 8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // settings.SHUFFLE_PARTITION_BYTES
+    assert int(big["spark.sql.shuffle.partitions"]) == 122_880  # 60 TiB shuffled, in 512 MiB each
     applied = settings.apply_unset(spark, small)
     # The test session was built with its own shuffle partition count, which wins.
     assert "spark.sql.shuffle.partitions" not in applied

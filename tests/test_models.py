@@ -119,3 +119,15 @@ def test_repeat_propensity_ranks_held_out_people_above_chance(spark):
         rows.selectExpr("label", "repeat_probability")
     )
     assert auc > 0.5
+
+
+def test_repeat_propensity_learns_from_facts_that_are_named(spark):
+    """Made-up people: those who gave five stars come back, whatever their region."""
+    rows = [(f"p{i}", "SP", 3.0, 0.0, float(i % 5 + 1), 0.0, 0.0, 0.0, float(i % 5 == 4)) for i in range(200)]
+    columns = "customer_unique_id string, region string, log_value double, no_value double, score double, no_score double, delay_days double, not_delivered double, label double"
+    people = spark.createDataFrame(rows, columns)
+    model = models.fit_repeat_propensity(people, models.FACTS)
+    found = {r.customer_unique_id: r.repeat_probability for r in models.score_repeat_propensity(model, people).collect()}
+    assert found["p4"] > 0.4 > 0.1 > found["p0"]
+    only_region = models.fit_repeat_propensity(people)
+    assert {round(r.repeat_probability, 6) for r in models.score_repeat_propensity(only_region, people).collect()} == {0.2}
