@@ -6,6 +6,7 @@ same extracts.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import approx, reviews
 from orderlens.operators.people import PERSON, TS, customer_orders
 from orderlens.functions import month_start
+from orderlens.sources.schemas import ORDERS
 from orderlens.sources.tables import MarketTables
 from tests.conftest import data_root
 
@@ -98,3 +100,12 @@ def test_error_function(spark):
     values = [i / 20 for i in range(140)]
     rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", erfc(F.col("x")).alias("y")).collect()
     assert all(r.y == pytest.approx(math.erfc(r.x), rel=1e-10) for r in rows)
+
+
+def test_stage_duration_quantiles_of_known_hours(spark):
+    """Made-up orders of one month, approved 1 to 200 hours after purchase; repeated rows count once."""
+    start = dt.datetime(2022, 3, 1)
+    rows = [(f"o{h}", "k", "approved", start, start + dt.timedelta(hours=h), None, None, None) for h in range(1, 201)]
+    got = approx.approx_stage_duration_quantiles(spark.createDataFrame(rows + rows[:50], ORDERS)).collect()
+    assert [(r.purchase_month, r.pairs) for r in got] == [(start.date(), 200)]
+    assert abs(got[0].p50_hours - 100) <= 1 and abs(got[0].p90_hours - 180) <= 1
